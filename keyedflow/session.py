@@ -71,3 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/keyedflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "round"):
+    """Cut ``df``'s lineage by writing it as a table in the shared folder.
+
+    Used by iterative jobs so that each round starts from stored data
+    instead of re-planning (and re-running) every earlier round.  A written
+    table costs one Spark job, where a reliable ``checkpoint()`` of an
+    uncached DataFrame costs two; like a checkpoint, it survives the loss
+    of any executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
