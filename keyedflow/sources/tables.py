@@ -20,19 +20,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's Hadoop file system."""
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(jvm_path).isDirectory())
+    except AttributeError:  # no JVM handle (remote session): local path
+        import os
+        return os.path.isdir(path)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the files of table ``name`` in ``tables_dir``.
 
     A table is either a single parquet file or a folder of parquet files
     named ``<name>.parquet``; both are replayed as a file stream with the
-    declared schema.
+    declared schema, files in name order.
     """
-    import os
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
