@@ -78,6 +78,29 @@ def window_counts(df: DataFrame, time_col: str, size_ms: int,
             .select("key", "window_start", "window_end", "rows"))
 
 
+def _session_cells(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """Cells ``gap_ms`` wide of rows ``key, ms, seq``, numbered by session."""
+    cells = (rows.groupBy("key", floor_to("ms", gap_ms).alias("cell"))
+             .agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"),
+                  F.count(F.lit(1)).alias("rows"),
+                  F.max(F.struct("ms", "seq")).alias("last_rec")))
+    by_key = Window.partitionBy("key").orderBy("cell")
+    prev_cell = F.lag("cell").over(by_key)
+    prev_last = F.lag("last_ms").over(by_key)
+    starts = (prev_cell.isNull() | (F.col("cell") != prev_cell + gap_ms)
+              | (F.col("first_ms") - prev_last > gap_ms)).cast("int")
+    return (cells.withColumn("_start", starts)
+            .withColumn("session", F.sum("_start").over(
+                by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .drop("_start"))
+
+
+def _timed_rows(df: DataFrame, time_col: str, key: str, seq: str) -> DataFrame:
+    return (df.where(F.col(time_col).isNotNull())
+            .select(key_or_empty(key).alias("key"), to_millis(time_col).alias("ms"),
+                    F.col(seq).alias("seq")))
+
+
 def session_summaries(df: DataFrame, time_col: str, gap_ms: int, key: str = "key",
                       seq: str = "seq") -> DataFrame:
     """Sessions per key: runs of rows whose consecutive times are at most
@@ -96,21 +119,7 @@ def session_summaries(df: DataFrame, time_col: str, gap_ms: int, key: str = "key
     """
     if gap_ms <= 0:
         raise ValueError("gap_ms must be positive")
-    rows = (df.where(F.col(time_col).isNotNull())
-            .select(key_or_empty(key).alias("key"), to_millis(time_col).alias("ms"),
-                    F.col(seq).alias("seq")))
-    cells = (rows.groupBy("key", floor_to("ms", gap_ms).alias("cell"))
-             .agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"),
-                  F.count(F.lit(1)).alias("rows"),
-                  F.max(F.struct("ms", "seq")).alias("last_rec")))
-    by_key = Window.partitionBy("key").orderBy("cell")
-    prev_cell = F.lag("cell").over(by_key)
-    prev_last = F.lag("last_ms").over(by_key)
-    starts = (prev_cell.isNull() | (F.col("cell") != prev_cell + gap_ms)
-              | (F.col("first_ms") - prev_last > gap_ms)).cast("int")
-    numbered = (cells.withColumn("_start", starts)
-                .withColumn("session", F.sum("_start").over(
-                    by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    numbered = _session_cells(_timed_rows(df, time_col, key, seq), gap_ms)
     return (numbered.groupBy("key", "session")
             .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
                  F.sum("rows").alias("rows"), F.max("last_rec").alias("last_rec"))
@@ -118,6 +127,25 @@ def session_summaries(df: DataFrame, time_col: str, gap_ms: int, key: str = "key
                     F.col("last_rec.seq").alias("last_seq")))
 
 
+def assign_sessions(df: DataFrame, time_col: str, gap_ms: int, key: str = "key") -> DataFrame:
+    """Each row (with a time) plus ``session_first_ms`` and ``session_last_ms``
+    of its key's session; the key is normalised (null as "").
+
+    Rows find their session through their cell -- an equi-join on
+    (key, cell) against one row per cell -- never through a range join.
+    """
+    if gap_ms <= 0:
+        raise ValueError("gap_ms must be positive")
+    rows = df.where(F.col(time_col).isNotNull()).withColumn("key", key_or_empty(key)).withColumn(
+        "_ms", to_millis(time_col))
+    numbered = _session_cells(rows.select("key", F.col("_ms").alias("ms"), "seq"), gap_ms)
+    bounds = numbered.groupBy("key", "session").agg(
+        F.min("first_ms").alias("session_first_ms"), F.max("last_ms").alias("session_last_ms"))
+    cell_map = numbered.select("key", "cell", "session").join(bounds, ["key", "session"]).drop("session")
+    return (rows.withColumn("cell", floor_to("_ms", gap_ms))
+            .join(cell_map, ["key", "cell"]).drop("cell", "_ms"))
+
+
 def session_counts(df: DataFrame, time_col: str, gap_ms: int, key: str = "key") -> DataFrame:
     """Sessions per key as ``[first time, last time + gap)`` with row counts."""
     s = session_summaries(df, time_col, gap_ms, key)

@@ -53,6 +53,27 @@ def run_available(writer: DataStreamWriter, timeout_s: float = 3600,
     return query
 
 
+def wait_caught_up(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Block until the query has consumed its available input.
+
+    Unlike ``processAllAvailable`` this also returns for queries that keep
+    scheduling batches of their own (processing-time timeouts): the query
+    is caught up once a batch with input has been followed by a batch
+    without, and no input is waiting.
+    """
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        progress = query.recentProgress
+        seen_input = any(p.get("numInputRows", 0) > 0 for p in progress)
+        if seen_input and progress[-1].get("numInputRows", 0) == 0 \
+                and not query.status["isDataAvailable"]:
+            return
+        time.sleep(0.2)
+    raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
+
+
 def marker_stream(spark: SparkSession, control_dir: str) -> DataFrame:
     """The control stream: empty until :func:`end_input` writes a marker."""
     return spark.readStream.schema(MARKER_SCHEMA).parquet(control_dir)

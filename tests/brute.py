@@ -122,3 +122,42 @@ def count_or_time(rows, n, t, w, purge, event_windows):
             if buf:
                 out.append((key, ws, end, "window_end", tuple(buf)))
     return sorted(out, key=repr)
+
+
+def count_or_time_sessions(rows, n, t, gap):
+    """Sessions of arrival per key (gap > ``gap`` splits); count adds up,
+    each later record re-arms the deadline, session end emits the rest."""
+    by_key = defaultdict(list)
+    for key, seq, _ts, arr in rows:
+        by_key["" if key is None else key].append((arr, seq))
+    out = []
+    for key, recs in by_key.items():
+        recs.sort()
+        sessions, cur = [], [recs[0]]
+        for r in recs[1:]:
+            if r[0] - cur[-1][0] > gap:
+                sessions.append(cur)
+                cur = [r]
+            else:
+                cur.append(r)
+        sessions.append(cur)
+        for sess in sessions:
+            start, end = sess[0][0], sess[-1][0] + gap - 1
+            buf, count, deadline, last = [], 0, None, None
+            for arr, seq in sess:
+                if deadline is not None and deadline <= arr:
+                    out.append((key, start, deadline, "timeout", tuple(buf)))
+                    count, deadline = 0, None
+                if deadline is None or (last is not None and arr > last):
+                    deadline = arr + t
+                last = arr
+                buf.append(seq)
+                count += 1
+                if count == n:
+                    out.append((key, start, arr, "count", tuple(buf)))
+                    buf, count, deadline = [], 0, None
+            if deadline is not None and deadline <= end:
+                out.append((key, start, deadline, "timeout", tuple(buf)))
+            if buf:
+                out.append((key, start, end, "window_end", tuple(buf)))
+    return sorted(out, key=repr)

@@ -56,3 +56,11 @@ def test_count_or_time_matches_brute_force(spark, request, which, job, purge, ev
     want = brute.count_or_time(_action_rows(d), 3, 21_600_000, 86_400_000, purge, event)
     got = _emissions(job(spark, d))
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_count_or_time_sessions_match_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    want = brute.count_or_time_sessions(_action_rows(d), 3, 21_600_000, 86_400_000)
+    got = _emissions(stateful.count_or_time_session_batches(spark, d))
+    assert got == want

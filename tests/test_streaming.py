@@ -87,3 +87,15 @@ def test_last_event_upsert_stream_equals_batch_but_stamp(spark, split_tables):
     full = ingest.last_event_upsert(spark, split_tables)
     cols = ["key", "seq", "value", "ts"]
     assert spark_rows(got, cols) == spark_rows(full, cols)
+
+
+def test_live_count_or_time_emits_every_record_and_fires_idle_timeouts(spark, sf0001):
+    from keyedflow.streaming.live import streaming_count_or_time_live
+    got = streaming_count_or_time_live(spark, sf0001, n=3, timeout_ms=1000).collect()
+    actions = spark.read.parquet(f"{sf0001}/action_records.parquet")
+    # Every record is emitted at least once; count emissions hold exactly 3.
+    emitted = {s for r in got for s in r["seqs"]}
+    assert emitted == {r["seq"] for r in actions.select("seq").collect()}
+    assert all(r["size"] == 3 for r in got if r["cause"] == "count")
+    # Keys left with fewer than 3 pending records time out with no further input.
+    assert any(r["cause"] == "timeout" for r in got)
