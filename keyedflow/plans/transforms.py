@@ -12,7 +12,7 @@ from ..functions import key_or_empty
 from ..operators.records import (connect, map_partitions_with_setup, rekey_by_field,
                                  split_payload_items, union_tagged, usable_records)
 from ..operators.routing import (hash_parity_split, partition_by_key, rebalance,
-                                 select_side_output, tag_by_topic)
+                                 select_side_output, spread_for_cpu, tag_by_topic)
 from ..sources.tables import read_table
 from .sql_parts import parity
 
@@ -203,7 +203,7 @@ def parameterized_transform(spark: SparkSession, tables_dir: str,
     each record's action kind, the job's consumer group, and whether the
     job subscribes to the action topic."""
     settings = job_settings(spark, tables_dir, job_id)
-    actions = _actions(spark, tables_dir).select("seq", "key", "value")
+    actions = spread_for_cpu(_actions(spark, tables_dir).select("seq", "key", "value"))
     return map_partitions_with_setup(actions, PARAMETERIZED_SCHEMA, _read_actions,
                                      setup=_open_action_reader, teardown=_close_action_reader,
                                      settings=settings)
