@@ -64,3 +64,18 @@ def test_count_or_time_sessions_match_brute_force(spark, request, which):
     want = brute.count_or_time_sessions(_action_rows(d), 3, 21_600_000, 86_400_000)
     got = _emissions(stateful.count_or_time_session_batches(spark, d))
     assert got == want
+
+
+@pytest.mark.parametrize("chunk_ms", [1, 7_000, 3_600_000, 10**13])
+@pytest.mark.parametrize("purge,event", [(False, False), (True, False), (False, True)])
+def test_count_or_time_does_not_depend_on_chunking(spark, odd_dir, chunk_ms, purge, event):
+    from keyedflow.operators.batching import count_or_time_batches, count_or_time_sessions
+    rows = _action_rows(odd_dir)
+    actions = spark.read.parquet(f"{odd_dir}/action_records.parquet")
+    got = _emissions(count_or_time_batches(actions, 3, 21_600_000, 86_400_000, purge, event,
+                                           chunk_ms=chunk_ms))
+    assert got == brute.count_or_time(rows, 3, 21_600_000, 86_400_000, purge, event)
+    if not purge and not event:
+        got = _emissions(count_or_time_sessions(actions, 3, 21_600_000, 86_400_000,
+                                                chunk_ms=chunk_ms))
+        assert got == brute.count_or_time_sessions(rows, 3, 21_600_000, 86_400_000)
