@@ -68,3 +68,31 @@ def fan_out_batch_writer(writers: dict[str, Callable[[DataFrame, int], None]]):
 
 def date_partitioned_schema(schema: T.StructType, date_col: str = "event_date") -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(date_col, T.DateType())])
+
+
+def write_records(df: DataFrame, fmt: str, path: str | None = None,
+                  options: dict[str, str] | None = None, mode: str = "append",
+                  checkpoint: str | None = None, partition_by: list[str] | None = None):
+    """Deliver every record to any Spark sink, for a table or a stream.
+
+    Tables are written with ``df.write``; streams start a query with the
+    given ``checkpoint`` (required) and return it.  For sinks without a
+    Spark format, use ``foreachBatch`` (see :func:`fan_out_batch_writer`).
+    """
+    opts = dict(options or {})
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming sink needs a checkpoint folder")
+        writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        for k, v in opts.items():
+            writer = writer.option(k, v)
+        return writer.start(path) if path is not None else writer.start()
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    for k, v in opts.items():
+        writer = writer.option(k, v)
+    writer.save(path) if path is not None else writer.save()
+    return None
