@@ -16,8 +16,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-#: Time of the end-of-input marker; later than any real event.
-END_OF_INPUT = dt.datetime(9999, 12, 31, 0, 0, 0)
+#: Time of the end-of-input marker: later than any real event, and inside
+#: the range of pandas timestamps so state functions can receive it.
+END_OF_INPUT = dt.datetime(2200, 1, 1, 0, 0, 0)
 
 MARKER_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
                               T.StructField("time", T.TimestampType()),

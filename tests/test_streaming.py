@@ -99,3 +99,20 @@ def test_live_count_or_time_emits_every_record_and_fires_idle_timeouts(spark, sf
     assert all(r["size"] == 3 for r in got if r["cause"] == "count")
     # Keys left with fewer than 3 pending records time out with no further input.
     assert any(r["cause"] == "timeout" for r in got)
+
+
+@pytest.mark.parametrize("name", ["running_count", "emit_on_change", "inactivity_alerts"])
+def test_keyed_state_stream_equals_batch_across_restart(spark, split_tables, name):
+    from keyedflow.plans import stateful
+    from keyedflow.streaming import keyed_state
+    stream_job = getattr(keyed_state, f"streaming_{name}")
+    batch = {"running_count": stateful.running_count_per_key,
+             "emit_on_change": stateful.emit_on_change_job,
+             "inactivity_alerts": stateful.inactivity_alerts_job}[name](spark, split_tables)
+    out = tempfile.mkdtemp(prefix="kf-keyed-")
+    # A generous delay makes every row on time; the first run stops before
+    # the end of input, the second resumes from the checkpoint and ends it.
+    kwargs = {"delay_ms": 30 * 86_400_000, "out_dir": out}
+    stream_job(spark, split_tables, finish=False, **kwargs)
+    got = stream_job(spark, split_tables, **kwargs)
+    assert spark_rows(got) == spark_rows(batch.select(*got.columns))
