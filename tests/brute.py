@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of jobs that have no SQL statement.
+"""Plain-Python versions of jobs that have no SQL statement.
 
 Each follows the stated rules literally over rows read with DuckDB, so it
 shares no code with the Spark implementation.

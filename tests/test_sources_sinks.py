@@ -14,6 +14,7 @@ from .compare import spark_rows
 
 
 def test_kafka_options_pass_consumer_settings_but_not_subscription():
+    # Made-up broker address and settings.
     opts = kafka_options("feed_action, app_log,,x", {
         "topics": "ignored", "group.id": "g1", "bootstrap.servers": "broker:9092",
         "fetch.max.wait.ms": 20000})
