@@ -1,13 +1,13 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from .keys import key_or_empty, utf16_parity, java_string_hash
-from .time import to_millis, from_millis, floor_to, tumbling_start
+from .time import to_millis, from_millis, floor_to, tumbling_start, utc_date
 from .payloads import (payload_status, json_string_field, signed_byte_list,
                        record_line, payload_items)
 
 __all__ = [
     "key_or_empty", "utf16_parity", "java_string_hash",
-    "to_millis", "from_millis", "floor_to", "tumbling_start",
+    "to_millis", "from_millis", "floor_to", "tumbling_start", "utc_date",
     "payload_status", "json_string_field", "signed_byte_list",
     "record_line", "payload_items",
 ]

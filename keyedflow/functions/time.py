@@ -29,6 +29,11 @@ def floor_to(ms, step_ms: int) -> Column:
     return m - F.pmod(m, F.lit(int(step_ms)))
 
 
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(to_millis(ts) / 86_400_000).cast("int"))
+
+
 def tumbling_start(ts, size_ms: int) -> Column:
     """Start timestamp of the epoch-aligned tumbling window holding ``ts``."""
     return from_millis(floor_to(to_millis(ts), size_ms))

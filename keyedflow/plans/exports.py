@@ -36,7 +36,9 @@ def record_sink_write(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 RECORD_SINK_WRITE_SQL = """
-SELECT seq, key, value, ts, arrival, CAST(ts AS DATE) AS event_date FROM action_records
+SELECT seq, key, value, ts, arrival,
+       DATE '1970-01-01' + CAST(epoch_ms(ts) // 86400000 AS INTEGER) AS event_date
+FROM action_records
 """
 
 

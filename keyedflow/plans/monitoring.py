@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import floor_to, from_millis, key_or_empty, to_millis
+from ..functions import floor_to, from_millis, key_or_empty, to_millis, utc_date
 from ..operators.records import union_tagged
 from ..operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from ..sources.bus import latest_commits
@@ -122,12 +122,13 @@ def daily_active_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = union_tagged("origin", action=_actions(spark, tables_dir).select("key", "ts"),
                         exposure=read_table(spark, tables_dir, "exposure_records").select("key", "ts"))
     active = both.where(F.col("ts").isNotNull() & F.col("key").isNotNull() & (F.col("key") != ""))
-    return (active.groupBy("origin", F.to_date("ts").alias("day"))
+    return (active.groupBy("origin", utc_date("ts").alias("day"))
             .agg(F.count_distinct("key").alias("active_keys")))
 
 
 DAILY_ACTIVE_KEYS_SQL = """
-SELECT origin, CAST(ts AS DATE) AS day, count(DISTINCT key) AS active_keys FROM (
+SELECT origin, DATE '1970-01-01' + CAST(epoch_ms(ts) // 86400000 AS INTEGER) AS day,
+       count(DISTINCT key) AS active_keys FROM (
   SELECT 'action' AS origin, key, ts FROM action_records
   UNION ALL SELECT 'exposure', key, ts FROM exposure_records)
 WHERE ts IS NOT NULL AND key IS NOT NULL AND key <> '' GROUP BY 1, 2

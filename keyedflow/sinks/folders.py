@@ -11,7 +11,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ..functions import record_line
+from ..functions import record_line, utc_date
 
 
 def write_payloads(df: DataFrame, path: str, value: str = "value") -> None:
@@ -23,7 +23,7 @@ def write_by_event_date(df: DataFrame, path: str, time_col: str = "ts",
                         date_col: str = "event_date") -> None:
     """Write records partitioned by the UTC date of ``time_col``; rows without
     a time go to the null partition."""
-    (df.withColumn(date_col, F.to_date(time_col)).write.mode("errorifexists")
+    (df.withColumn(date_col, utc_date(time_col)).write.mode("errorifexists")
      .partitionBy(date_col).parquet(path))
 
 

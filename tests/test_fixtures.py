@@ -103,3 +103,15 @@ def test_count_or_time_re_emits_after_timeout(spark, purge, expected):
                      for r in count_or_time_batches(df, 3, 5000, 60000, purge,
                                                     chunk_ms=4000, max_window_rows=max_rows).collect())
         assert got == expected
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark):
+    from keyedflow.functions import utc_date
+    df = spark.createDataFrame([(ts(86_400_000 - 1),), (ts(86_400_000),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r[0].isoformat() for r in df.select(utc_date("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["1970-01-01", "1970-01-02"]
