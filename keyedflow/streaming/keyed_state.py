@@ -25,14 +25,15 @@ from ..plans.common import output_folder
 from ..sources.tables import read_table_stream
 from .runner import end_input, ensure_folder, marker_stream, run_available, MARKER_SCHEMA
 
-STATE_SCHEMA = ("buf_ms array<long>, buf_seq array<long>, buf_value array<binary>, "
-                "buf_raw array<string>, count long, has_last boolean, last_ms long, "
-                "last_seq long, last_value binary")
+STATE_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
+                "buf_value array<binary>, buf_raw array<string>, count long, has_last boolean, "
+                "last_ms long, last_seq long, last_value binary")
 
 OUTPUTS = {
     "running_count": "seq long, key string, arrival_ms long, running_count long",
     "emit_on_change": "seq long, key string, value binary, arrival_ms long",
     "inactivity": "key string, last_seq long, alert_at_ms long",
+    "latest_before": "action_seq long, key string, exposure_seq long, exposure_ms long",
 }
 
 
@@ -42,21 +43,29 @@ def _fold_fn(mode: str, timeout_ms: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (k,) = key
         if state.exists:
-            (b_ms, b_seq, b_val, b_raw, count, has_last, last_ms, last_seq, last_value) = state.get
-            buf = list(zip(b_ms, b_seq, b_val, b_raw))
+            (b_ms, b_side, b_seq, b_val, b_raw, count, has_last, last_ms, last_seq,
+             last_value) = state.get
+            buf = list(zip(b_ms, b_side, b_seq, b_val, b_raw))
         else:
             buf, count, has_last, last_ms, last_seq, last_value = [], 0, False, None, None, None
         if not state.hasTimedOut:
             for pdf in pdfs:
                 pdf = pdf[~pdf["_end"]]
-                buf.extend(zip(pdf["ms"].tolist(), pdf["seq"].tolist(), pdf["value"].tolist(),
-                               pdf["raw_key"].tolist()))
+                buf.extend(zip(pdf["ms"].tolist(), pdf["side"].tolist(), pdf["seq"].tolist(),
+                               pdf["value"].tolist(), pdf["raw_key"].tolist()))
         wm = state.getCurrentWatermarkMs()
-        buf.sort(key=lambda r: (r[0], r[1]))
+        buf.sort(key=lambda r: (r[0], r[1], r[2]))
         ready = [r for r in buf if r[0] < wm]
         buf = [r for r in buf if r[0] >= wm]
         out = []
-        for ms, seq, value, raw in ready:
+        for ms, side, seq, value, raw in ready:
+            if mode == "latest_before":
+                if side == 0:
+                    has_last, last_ms, last_seq = True, ms, seq
+                else:
+                    out.append((seq, k, last_seq if has_last else None,
+                                last_ms if has_last else None))
+                continue
             if mode == "running_count":
                 count += 1
                 out.append((seq, raw, ms, count))
@@ -71,7 +80,8 @@ def _fold_fn(mode: str, timeout_ms: int):
             state.remove()
         else:
             state.update(([r[0] for r in buf], [r[1] for r in buf], [r[2] for r in buf],
-                          [r[3] for r in buf], count, has_last, last_ms, last_seq, last_value))
+                          [r[3] for r in buf], [r[4] for r in buf], count, has_last, last_ms,
+                          last_seq, last_value))
             wake = [r[0] for r in buf[:1]]
             if mode == "inactivity" and has_last:
                 wake.append(last_ms + timeout_ms)
@@ -83,19 +93,24 @@ def _fold_fn(mode: str, timeout_ms: int):
 
 
 def ordered_keyed_fold(records: DataFrame, mode: str, time_col: str, delay_ms: int,
-                       timeout_ms: int = 0, control: DataFrame | None = None) -> DataFrame:
-    """Fold each key's records in (time, seq) order on a stream.
+                       timeout_ms: int = 0, control: DataFrame | None = None,
+                       side: F.Column | None = None) -> DataFrame:
+    """Fold each key's records in (time, side, seq) order on a stream.
 
-    ``mode`` is ``running_count``, ``emit_on_change`` or ``inactivity``;
+    ``mode`` is ``running_count``, ``emit_on_change``, ``inactivity`` or
+    ``latest_before`` (records with ``side`` 0 are remembered, side 1
+    records are answered with the latest side 0 record at or before them);
     ``control`` is an optional marker stream (see
     :func:`keyedflow.streaming.runner.marker_stream`) that ends the input.
     """
     rows = records.where(F.col(time_col).isNotNull()).select(
-        key_or_empty("key").alias("key"), F.col("key").alias("raw_key"), "seq", "value",
+        key_or_empty("key").alias("key"), F.col("key").alias("raw_key"),
+        (F.lit(0) if side is None else side).cast("int").alias("side"), "seq", "value",
         F.col(time_col).alias("t"), F.lit(False).alias("_end"))
     if control is not None:
         rows = rows.unionByName(control.select(
-            "key", F.lit(None).cast("string").alias("raw_key"), F.lit(None).cast("long").alias("seq"),
+            "key", F.lit(None).cast("string").alias("raw_key"), F.lit(0).alias("side"),
+            F.lit(None).cast("long").alias("seq"),
             F.lit(None).cast("binary").alias("value"), F.col("time").alias("t"), "_end"))
     rows = rows.withWatermark("t", f"{int(delay_ms)} milliseconds").withColumn("ms", to_millis("t"))
     return rows.groupBy("key").applyInPandasWithState(
@@ -147,3 +162,39 @@ def streaming_inactivity_alerts(spark: SparkSession, tables_dir: str, timeout_ms
     _, out = _run_fold(spark, tables_dir, "inactivity", "ts", delay_ms, timeout_ms, out_dir,
                        max_files_per_trigger, finish)
     return out.select("key", "last_seq", F.timestamp_millis("alert_at_ms").alias("alert_at"))
+
+
+def streaming_latest_exposure_before_action(spark: SparkSession, tables_dir: str,
+                                            delay_ms: int = 600_000, out_dir: str | None = None,
+                                            max_files_per_trigger: int = 1,
+                                            finish: bool = True) -> DataFrame:
+    """Keyed two-input state on streams: each action with the same key's
+    latest exposure at or before its event time.
+
+    Both streams are merged with a side flag and folded per key in
+    (time, side, seq) order -- exposures before actions at equal times --
+    keeping only the latest exposure in state.  Null or empty keys and rows
+    without an event time are ignored.
+    """
+    root = output_folder(spark, out_dir, "stream-latest-exposure")
+    ensure_folder(spark, f"{root}/control", MARKER_SCHEMA)
+
+    def side_rows(name, side):
+        df = read_table_stream(spark, tables_dir, name, max_files_per_trigger)
+        return df.where(F.col("key").isNotNull() & (F.col("key") != "")).withColumn("_side", F.lit(side))
+
+    both = side_rows("exposure_records", 0).unionByName(side_rows("action_records", 1))
+    folded = ordered_keyed_fold(both, "latest_before", "ts", delay_ms, 0,
+                                marker_stream(spark, f"{root}/control"), side=F.col("_side"))
+
+    def start():
+        return (folded.writeStream.outputMode("append").format("parquet")
+                .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint"))
+
+    run_available(start())
+    if finish:
+        end_input(spark, f"{root}/control")
+        run_available(start())
+    out = spark.read.schema(folded.schema).parquet(f"{root}/sink")
+    return out.select("action_seq", "key", "exposure_seq",
+                      F.timestamp_millis("exposure_ms").alias("exposure_ts"))

@@ -101,14 +101,17 @@ def test_live_count_or_time_emits_every_record_and_fires_idle_timeouts(spark, sf
     assert any(r["cause"] == "timeout" for r in got)
 
 
-@pytest.mark.parametrize("name", ["running_count", "emit_on_change", "inactivity_alerts"])
+@pytest.mark.parametrize("name", ["running_count", "emit_on_change", "inactivity_alerts",
+                                  "latest_exposure_before_action"])
 def test_keyed_state_stream_equals_batch_across_restart(spark, split_tables, name):
     from keyedflow.plans import stateful
     from keyedflow.streaming import keyed_state
     stream_job = getattr(keyed_state, f"streaming_{name}")
     batch = {"running_count": stateful.running_count_per_key,
              "emit_on_change": stateful.emit_on_change_job,
-             "inactivity_alerts": stateful.inactivity_alerts_job}[name](spark, split_tables)
+             "inactivity_alerts": stateful.inactivity_alerts_job,
+             "latest_exposure_before_action": joined.latest_exposure_before_action}[name](
+        spark, split_tables)
     out = tempfile.mkdtemp(prefix="kf-keyed-")
     # A generous delay makes every row on time; the first run stops before
     # the end of input, the second resumes from the checkpoint and ends it.
