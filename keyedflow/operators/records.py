@@ -16,9 +16,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import json_string_field, key_or_empty, payload_items
 
-RECORD_COLUMNS = ["seq", "key", "value", "ts", "arrival"]
-
-
 def subscribe(bus: DataFrame, topics: str) -> DataFrame:
     """Bus rows whose topic equals one piece of the comma-separated list.
 

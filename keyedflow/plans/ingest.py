@@ -5,9 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import key_or_empty
 from ..operators.records import ingest_bus_keyed, ingest_bus_records, subscribe
-from ..sources.bus import latest_commits, read_bus, resume_from_commits
+from ..sources.bus import latest_commits, log_end_offsets, read_bus, resume_from_commits
 from ..sources.files import read_records
 from ..sources.tables import read_table, table_path
 from .common import output_folder, write_and_read_back
@@ -134,7 +133,7 @@ WHERE b.topic IN ('feed_action') AND (p.committed IS NULL OR b."offset" >= p.com
 def new_commits(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Per partition with messages: the offset after the largest one, and
     the group's previous position (null if it never committed)."""
-    ends = bus.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+    ends = log_end_offsets(bus).select("topic", "partition", F.col("log_end").alias("offset"))
     previous = latest_commits(commits, group).withColumnRenamed("committed", "previous_offset")
     return (ends.join(previous, ["topic", "partition"], "left")
             .select(F.lit(group).alias("group_id"), "topic", "partition", "offset",

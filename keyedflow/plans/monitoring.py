@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import floor_to, from_millis, key_or_empty, to_millis, utc_date
 from ..operators.records import union_tagged
 from ..operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from ..sources.bus import latest_commits
+from ..sources.bus import latest_commits, log_end_offsets
 from ..sources.tables import read_table
 from .sql_parts import floor_ms, ts_of_ms
 
@@ -90,16 +90,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each group's last commit trails the end of each partition."""
     bus = read_table(spark, tables_dir, "bus_messages")
     commits = read_table(spark, tables_dir, "committed_offsets")
-    ends = bus.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("log_end"), F.min("offset").alias("_start"))
+    ends = log_end_offsets(bus)
     group_topics = commits.select("group_id", "topic").distinct()
-    positions = (commits.groupBy("group_id", "topic", "partition")
-                 .agg(F.max(F.struct("committed_at", "offset")).alias("_c"))
-                 .select("group_id", "topic", "partition", F.col("_c.offset").alias("committed")))
     return (group_topics.join(ends, "topic")
-            .join(positions, ["group_id", "topic", "partition"], "left")
+            .join(latest_commits(commits, None), ["group_id", "topic", "partition"], "left")
             .select("group_id", "topic", "partition", "log_end", "committed",
-                    (F.col("log_end") - F.coalesce("committed", "_start")).alias("lag")))
+                    (F.col("log_end") - F.coalesce("committed", "log_start")).alias("lag")))
 
 
 CONSUMER_LAG_SQL = """

@@ -8,7 +8,6 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ..functions import key_or_empty
 from ..operators.records import (connect, map_partitions_with_setup, rekey_by_field,
                                  split_payload_items, union_tagged, usable_records)
 from ..operators.routing import (hash_parity_split, partition_by_key, rebalance,
@@ -16,9 +15,6 @@ from ..operators.routing import (hash_parity_split, partition_by_key, rebalance,
 from ..sources.tables import read_table
 from .sql_parts import parity
 
-RECORD_COLUMNS = ["seq", "key", "value", "ts", "arrival"]
-
-
 def _actions(spark, tables_dir):
     return read_table(spark, tables_dir, "action_records")
 

@@ -9,7 +9,7 @@ a consumer group id is passed through only when asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.records import subscribe
 from .schemas import BUS_SCHEMA
@@ -52,17 +52,21 @@ def read_bus(spark: SparkSession, topics: str, path: str | None = None,
     return subscribe(reader.parquet(path), topics)
 
 
-def latest_commits(commits: DataFrame, group: str) -> DataFrame:
-    """The group's current position per (topic, partition).
+def latest_commits(commits: DataFrame, group: str | None) -> DataFrame:
+    """Each group's current position per (topic, partition).
 
     The commit with the latest ``committed_at`` wins, even when it moved the
     offset backwards (a rewind); among commits at the same time the largest
-    offset wins.  One row per partition the group ever committed.
+    offset wins.  One row per partition the group ever committed; with a
+    ``group`` only that group's rows, without ``group_id``.
     """
     latest = F.max(F.struct("committed_at", "offset"))
-    return (commits.where(F.col("group_id") == group)
-            .groupBy("topic", "partition").agg(latest.alias("_c"))
-            .select("topic", "partition", F.col("_c.offset").alias("committed")))
+    if group is not None:
+        return (commits.where(F.col("group_id") == group)
+                .groupBy("topic", "partition").agg(latest.alias("_c"))
+                .select("topic", "partition", F.col("_c.offset").alias("committed")))
+    return (commits.groupBy("group_id", "topic", "partition").agg(latest.alias("_c"))
+            .select("group_id", "topic", "partition", F.col("_c.offset").alias("committed")))
 
 
 def resume_from_commits(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
@@ -83,9 +87,3 @@ def log_end_offsets(bus: DataFrame) -> DataFrame:
     the smallest stored offset."""
     return bus.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("log_end"), F.min("offset").alias("log_start"))
-
-
-def first_per_group(df: DataFrame, group_cols: list[str], order_cols: list) -> DataFrame:
-    """The first row of each group by ``order_cols`` (a small-table helper)."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

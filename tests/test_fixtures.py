@@ -7,7 +7,6 @@ Times are epoch milliseconds; the rows are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyedflow.operators.batching import count_or_time_batches
 from keyedflow.operators.joins import interval_join, window_cogroup_counts, window_join

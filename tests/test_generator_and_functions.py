@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
 
 from keyedflow.functions import (java_string_hash, payload_items, payload_status,
                                  record_line, utf16_parity)

@@ -3,7 +3,6 @@
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from keyedflow.functions import utf16_parity
 from keyedflow.operators.records import subscribe
