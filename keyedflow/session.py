@@ -14,14 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every keyedflow job expects: UTC times, adaptive execution with
-#: skew splitting for joins, and Arrow for the few Python steps.
+#: Settings keyedflow jobs are written for: UTC times, adaptive execution
+#: (partition coalescing, skew splitting for joins, size-checked broadcasts
+#: at run time), Arrow for the few Python steps, and the RocksDB state
+#: store, which keeps stream state off the JVM heap and spills to disk.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
