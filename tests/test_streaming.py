@@ -119,3 +119,29 @@ def test_keyed_state_stream_equals_batch_across_restart(spark, split_tables, nam
     stream_job(spark, split_tables, finish=False, **kwargs)
     got = stream_job(spark, split_tables, **kwargs)
     assert spark_rows(got) == spark_rows(batch.select(*got.columns))
+
+
+def test_change_log_merge_follows_the_sequential_rule(spark):
+    from keyedflow.streaming.jobs import merge_last_events
+    schema = "key string, seq long, value binary, ts timestamp, updated_at timestamp"
+    t = lambda s: __import__("datetime").datetime(2025, 3, 3, 0, 0, s)
+    base = spark.createDataFrame([("a", 1, b"x", t(5), t(0)), ("b", 2, b"y", t(5), t(0))], schema)
+    # Made-up batches: "a" gets an equal-ts change (ignored) then a newer one;
+    # "b" gets an older change (ignored); "c" is new, twice with equal ts.
+    changes = spark.createDataFrame([
+        ("a", 10, b"p", t(5), t(1), 0), ("a", 11, b"q", t(9), t(2), 1),
+        ("b", 12, b"r", t(1), t(1), 0),
+        ("c", 13, b"s", t(7), t(1), 0), ("c", 14, b"u", t(7), t(2), 1)],
+        schema + ", _batch long")
+    got = {r["key"]: (r["seq"], r["updated_at"]) for r in merge_last_events(base, changes).collect()}
+    assert got == {"a": (11, t(2)), "b": (2, t(0)), "c": (13, t(1))}
+
+
+def test_last_event_upsert_stream_with_compaction(spark, split_tables, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    out = tempfile.mkdtemp(prefix="kf-upsert-")
+    got = jobs.streaming_last_event_upsert(spark, split_tables, out_dir=out)
+    assert len(os.listdir(f"{out}/base")) > 1
+    full = ingest.last_event_upsert(spark, split_tables)
+    cols = ["key", "seq", "value", "ts"]
+    assert spark_rows(got, cols) == spark_rows(full, cols)
