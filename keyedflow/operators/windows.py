@@ -9,8 +9,6 @@ window over a key's cells -- never over a key's raw rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import floor_to, from_millis, key_or_empty, to_millis
@@ -72,32 +70,15 @@ def window_counts(df: DataFrame, time_col: str, size_ms: int,
     """Rows per key and window (tumbling, sliding or gapped sliding).
 
     Null keys count as the empty key.  Windows without rows are absent.
-
-    Sliding windows are counted without copying rows: every window is a
-    run of buckets ``gcd(size, slide)`` wide, so rows are first counted per
-    (key, bucket) -- a partial aggregation -- and only the non-empty
-    buckets are copied to the ``ceil(size / slide)`` windows holding them.
+    A sliding window's copies of a row are made inside the scan's task and
+    combined there by the partial aggregation, so only distinct
+    (key, window) counts of each task reach the shuffle.
     """
-    slide = normalize_slide(size_ms, slide_ms)
-    keyed = df.withColumn("key", key_or_empty(key))
-    if slide >= size_ms:
-        windowed = assign_windows(keyed, time_col, size_ms, slide)
-        return (windowed.groupBy("key", "window_start", "window_end")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select("key", "window_start", "window_end", "rows"))
-    grain = math.gcd(size_ms, slide)
-    buckets = (keyed.where(F.col(time_col).isNotNull())
-               .groupBy("key", floor_to(to_millis(time_col), grain).alias("_b"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    copies = -(-size_ms // slide)
-    last_start = floor_to("_b", slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                         lambda i: last_start - i.cast("long") * slide)
-    spread = (buckets.select("key", "_b", "_n", F.explode(starts).alias("_s"))
-              .where(F.col("_b") < F.col("_s") + size_ms))
-    return (spread.groupBy("key", "_s").agg(F.sum("_n").alias("rows"))
-            .select("key", from_millis("_s").alias("window_start"),
-                    from_millis(F.col("_s") + size_ms).alias("window_end"), "rows"))
+    windowed = assign_windows(df.withColumn("key", key_or_empty(key)), time_col,
+                              size_ms, slide_ms)
+    return (windowed.groupBy("key", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("key", "window_start", "window_end", "rows"))
 
 
 def _session_cells(rows: DataFrame, gap_ms: int) -> DataFrame:
