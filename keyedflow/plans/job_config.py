@@ -35,7 +35,7 @@ def reachability(edges: DataFrame, max_steps: int) -> DataFrame:
     job with ``max_steps`` steps.  Each round is checkpointed: the next
     round reads it instead of re-planning all earlier rounds.
     """
-    reach = materialize(edges)
+    reach = edges
     rounds = max(1, int(max_steps - 1).bit_length())
     for _ in range(rounds):
         step = (reach.alias("a").join(reach.alias("b"),
@@ -52,8 +52,11 @@ def _max_steps(steps: DataFrame) -> int:
     return int(row[0] or 1)
 
 
-def job_problems(steps: DataFrame) -> DataFrame:
-    """Every problem of every job: ``job_id, step_id, problem, detail``."""
+def job_problems(steps: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Every problem of every job: ``job_id, step_id, problem, detail``.
+
+    ``max_steps`` (the largest job's step count) is computed when not given.
+    """
     declared = steps.select("job_id", "step_id").distinct()
     dup = (steps.groupBy("job_id", "step_id").agg(F.count(F.lit(1)).alias("n"))
            .where("n > 1").select("job_id", "step_id", F.lit("duplicate_step_id").alias("problem"),
@@ -62,7 +65,7 @@ def job_problems(steps: DataFrame) -> DataFrame:
     unknown = (edges.join(declared.withColumnRenamed("step_id", "dst"), ["job_id", "dst"], "left_anti")
                .select("job_id", F.col("src").alias("step_id"),
                        F.lit("unknown_child").alias("problem"), F.col("dst").alias("detail")))
-    reach = reachability(edges, _max_steps(steps))
+    reach = reachability(edges, max_steps if max_steps is not None else _max_steps(steps))
     cycle = (reach.where(F.col("src") == F.col("dst"))
              .select("job_id", F.col("src").alias("step_id"), F.lit("cycle").alias("problem"),
                      F.lit(None).cast("string").alias("detail")))
@@ -105,7 +108,8 @@ def delivery_counts(steps: DataFrame) -> DataFrame:
     the frontier is empty.  Each round's frontier is checkpointed, so a
     round plans and runs only one join.
     """
-    problems = job_problems(steps).where(
+    max_steps = _max_steps(steps)
+    problems = job_problems(steps, max_steps).where(
         F.col("problem").isin("duplicate_step_id", "unknown_child", "cycle"))
     bad_jobs = materialize(problems.select("job_id").distinct())
     sound = steps.join(bad_jobs, "job_id", "left_anti")
@@ -117,7 +121,7 @@ def delivery_counts(steps: DataFrame) -> DataFrame:
     frontier = sources.select("job_id", F.col("step_id").alias("source_id"),
                               F.col("step_id").alias("node"), F.lit(1).cast("bigint").alias("copies"))
     arrived = []
-    for _ in range(_max_steps(steps) + 1):
+    for _ in range(max_steps + 1):
         arrived.append(frontier.join(sinks.withColumnRenamed("step_id", "node"), ["job_id", "node"]))
         frontier = materialize(
             frontier.join(edges.withColumnRenamed("src", "node"), ["job_id", "node"])
