@@ -30,3 +30,22 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_dedup_ingest_rerun_writes_nothing_new(spark, odd_dir):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="kf-dedup-") + "/messages"
+    first = ingest.bus_dedup_ingest(spark, odd_dir, out_dir=out).count()
+    again = ingest.bus_dedup_ingest(spark, odd_dir, out_dir=out)
+    assert again.count() == first
+    assert again.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_commit_offsets_append_to_history(spark, sf001):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="kf-commit-")
+    new = ingest.bus_commit_offsets(spark, sf001, commit_time="2025-03-11 00:00:00", out_dir=out)
+    history = spark.read.parquet(f"{out}/committed_offsets")
+    old = spark.read.parquet(f"{sf001}/committed_offsets.parquet")
+    assert history.count() == old.count() + new.count()
+    assert history.where("committed_at = timestamp'2025-03-11 00:00:00'").count() == new.count()
