@@ -43,10 +43,12 @@ def test_parity_and_hash_match_java_string_hash(spark):
 
 def test_payload_helpers_on_odd_payloads(spark):
     # Made-up payloads: valid, padded, truncated, array, undecodable, empty, null.
-    vals = [b'{"doc":"X"}', b'  {"a":1} ', b'{"doc":"X"', b"[1]", b"\xff\xfe", b"", None]
+    vals = [b'{"doc":"X"}', b'  {"a":1} ', b'{"doc":"X"', b"[1]", b"\xff\xfe", b"", None,
+            b'{"a":1} {"b":2}', b'{"a":1}x', b'{"a":1,"a":2}']
     df = spark.createDataFrame([(v, "k") for v in vals], "value binary, key string")
     got = [r[0] for r in df.select(payload_status("value")).collect()]
-    assert got == ["ok", "ok", "not_json", "not_json", "not_utf8", "empty", "null"]
+    assert got == ["ok", "ok", "not_json", "not_json", "not_utf8", "empty", "null",
+                   "not_json", "not_json", "ok"]
     lines = [r[0] for r in df.select(record_line("key", "value")).collect()]
     assert lines[4] == "(k,[-1, -2])" and lines[5] == "(k,[])" and lines[6] == "(k,null)"
     items = spark.createDataFrame([(b" a , b,,c ,",), (b"",), (None,), (b"\xff",)], "value binary")
