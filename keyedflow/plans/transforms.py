@@ -21,7 +21,7 @@ def _actions(spark, tables_dir):
 
 def rekey_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action records re-keyed by the item (``doc``) they act on."""
-    return rekey_by_field(_actions(spark, tables_dir), "doc")
+    return rekey_by_field(spread_for_cpu(_actions(spark, tables_dir)), "doc")
 
 
 REKEY_BY_DOC_SQL = """
