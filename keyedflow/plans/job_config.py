@@ -99,41 +99,52 @@ def require_sound_job(spark: SparkSession, tables_dir: str, job_id: str) -> None
         raise ValueError(f"job {job_id} is not sound: {listed}")
 
 
+def _matmul(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Path-count product: paths src -> mid in ``x`` followed by mid -> dst
+    in ``y``, counts multiplied and summed per (job, src, dst)."""
+    return (x.alias("x").join(y.alias("y"), (F.col("x.job_id") == F.col("y.job_id"))
+                              & (F.col("x.dst") == F.col("y.src")))
+            .groupBy(F.col("x.job_id").alias("job_id"), F.col("x.src").alias("src"),
+                     F.col("y.dst").alias("dst"))
+            .agg(F.sum(F.col("x.n") * F.col("y.n")).alias("n")))
+
+
 def delivery_counts(steps: DataFrame) -> DataFrame:
     """Copies of one source record reaching each sink of each sound job.
 
     Jobs with a repeated step id, an unknown child or a cycle are left out.
-    Path counts are propagated one edge per round from every source; in a
-    sound job no path is longer than its step count, so the loop ends when
-    the frontier is empty.  Each round's frontier is checkpointed, so a
-    round plans and runs only one join.
+    With A the edge matrix, the copies from s to t are the entries of
+    A + A^2 + ... ; repeated squaring (S <- S + P.S, P <- P.P, starting from
+    S = P = A) covers paths of up to 2^k edges after k rounds and stops once
+    P is empty, which an acyclic job reaches after about log2 of its
+    longest path.  Each round is written to the checkpoint folder.  A step
+    that is both a source and a sink receives its own record once.
     """
     max_steps = _max_steps(steps)
     problems = job_problems(steps, max_steps).where(
         F.col("problem").isin("duplicate_step_id", "unknown_child", "cycle"))
     bad_jobs = materialize(problems.select("job_id").distinct())
     sound = steps.join(bad_jobs, "job_id", "left_anti")
-    edges = job_edges(sound)
+    edges = job_edges(sound).withColumn("n", F.lit(1).cast("bigint"))
     children = edges.select("job_id", F.col("dst").alias("step_id")).distinct()
     sources = (sound.select("job_id", "step_id").distinct()
                .join(children, ["job_id", "step_id"], "left_anti"))
     sinks = sound.where(F.size("child_ids") == 0).select("job_id", "step_id").distinct()
-    frontier = sources.select("job_id", F.col("step_id").alias("source_id"),
-                              F.col("step_id").alias("node"), F.lit(1).cast("bigint").alias("copies"))
-    arrived = []
-    for _ in range(max_steps + 1):
-        arrived.append(frontier.join(sinks.withColumnRenamed("step_id", "node"), ["job_id", "node"]))
-        frontier = materialize(
-            frontier.join(edges.withColumnRenamed("src", "node"), ["job_id", "node"])
-            .groupBy("job_id", "source_id", F.col("dst").alias("node"))
-            .agg(F.sum("copies").alias("copies")))
-        if frontier.isEmpty():
+    total, power = materialize(edges), materialize(edges)
+    for _ in range(max(1, int(max_steps).bit_length())):
+        if power.isEmpty():
             break
-    total = arrived[0]
-    for part in arrived[1:]:
-        total = total.unionByName(part)
-    return (total.groupBy("job_id", "source_id", F.col("node").alias("sink_id"))
-            .agg(F.sum("copies").cast("bigint").alias("copies")))
+        total, power = (materialize(total.unionByName(_matmul(power, total))
+                                    .groupBy("job_id", "src", "dst").agg(F.sum("n").alias("n"))),
+                        materialize(_matmul(power, power)))
+    itself = (sources.join(sinks, ["job_id", "step_id"])
+              .select("job_id", F.col("step_id").alias("src"), F.col("step_id").alias("dst"),
+                      F.lit(1).cast("bigint").alias("n")))
+    paths = total.unionByName(itself)
+    return (paths.join(sources.withColumnRenamed("step_id", "src"), ["job_id", "src"])
+            .join(sinks.withColumnRenamed("step_id", "dst"), ["job_id", "dst"])
+            .select("job_id", F.col("src").alias("source_id"), F.col("dst").alias("sink_id"),
+                    F.col("n").cast("bigint").alias("copies")))
 
 
 def job_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
