@@ -145,3 +145,28 @@ def test_last_event_upsert_stream_with_compaction(spark, split_tables, monkeypat
     full = ingest.last_event_upsert(spark, split_tables)
     cols = ["key", "seq", "value", "ts"]
     assert spark_rows(got, cols) == spark_rows(full, cols)
+
+
+def _assert_flagship_stream_invariants(got, full):
+    """Odd-tag rows exactly once; even-tag rows at most once each, with
+    pane sizes counting exactly the rows that appear in the pane."""
+    assert spark_rows(got.where("tag = '5'")) == spark_rows(full.where("tag = '5'"))
+    cols = ["origin", "key", "value"]
+    even, full_even = spark_rows(got.where("tag = '1'"), cols), spark_rows(full.where("tag = '1'"), cols)
+    assert not (even - full_even)
+    assert sum(even.values()) >= 0.99 * sum(full_even.values())
+    panes = got.where("tag = '1'").groupBy("key", "window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pane_size").alias("lo"), F.max("pane_size").alias("hi"))
+    assert panes.where("n <> lo OR n <> hi").count() == 0
+
+
+def test_route_window_merge_stream_resumes_after_a_stop(spark, split_tables):
+    # Micro-batch boundaries after a restart are the engine's choice, and
+    # late even-tag rows may then differ (they appear once or not at all),
+    # so the resumed result is checked against the stated guarantees.
+    out = tempfile.mkdtemp(prefix="kf-rwm-")
+    partial = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out,
+                                                max_batches=1, finish=False).count()
+    resumed = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out)
+    assert 0 < partial < resumed.count()
+    _assert_flagship_stream_invariants(resumed, flagship.route_window_merge(spark, split_tables))
