@@ -31,3 +31,13 @@ def test_window_counts_aggregate_before_the_shuffle(spark, sf001):
     assert text.count("HashAggregate") >= 2
     assert "partial_count" in text
     assert "ReadSchema: struct<key:string,ts:timestamp>" in text
+
+
+def test_joins_are_equi_joins_never_nested_loops(spark, sf001):
+    from keyedflow.plans import joined, stateful
+    for job in (joined.window_join_actions_exposures, joined.interval_join_exposure_action,
+                joined.interval_join_exact_offset, joined.latest_exposure_before_action,
+                joined.exposures_without_action, stateful.running_count_per_key,
+                stateful.emit_on_change_job, stateful.inactivity_alerts_job):
+        text = plan(job(spark, sf001))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__
