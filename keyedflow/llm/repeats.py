@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.chunks import store_chunks
@@ -268,8 +268,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
             .select("row.*", "n_bytes", "kept", "spans"))
 
 
-@F.arrow_udf("string")
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """``kept`` as text, without characters that lost some of their bytes."""
-    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()],
-                    pa.string())
+def whole_characters(kept: str) -> Column:
+    """The binary column ``kept`` as text, without characters that lost some of
+    their bytes."""
+    @F.arrow_udf("string")
+    def decoded(data: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode("utf-8", "ignore")
+                         for b in data.to_pylist()], pa.string())
+
+    return decoded(kept)
