@@ -17,7 +17,7 @@ from keyedflow.llm.common import data_size
 from keyedflow.llm.ordered import deal_by_range
 from keyedflow.session import work_folder
 
-BYTES_PER_CHUNK = 32 << 20
+BYTES_PER_CHUNK = 16 << 20
 
 
 def store_chunks(rows: DataFrame, in_order: bool = False,
