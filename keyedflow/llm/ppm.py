@@ -118,6 +118,33 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray,
         return out - np.where(open_, np.log10(np.maximum(256 - gone, 1)), 0)
 
 
+class Lookup:
+    """Values by key in a table of twice the size; keys whose slot is taken are
+    searched for in order.  Every key asked for must be known."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(64 - max(8, 2 * len(keys)).bit_length())
+        slots = self._slots(keys)
+        size = 1 << (64 - int(self.shift))
+        self.keys, self.values = np.full(size, -1, np.int64), np.zeros(size)
+        self.keys[slots] = keys
+        own = self.keys[slots] == keys
+        self.values[slots[own]] = values[own]
+        order = np.argsort(keys[~own])
+        self.rest, self.rest_values = keys[~own][order], values[~own][order]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._slots(keys)
+        out = self.values[slots]
+        other = np.flatnonzero(self.keys[slots] != keys)
+        if len(other):
+            out[other] = self.rest_values[np.searchsorted(self.rest, keys[other])]
+        return out
+
+
 def _word_keys(words) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64).view(np.int64)
 
@@ -213,19 +240,17 @@ def score_texts(docs: DataFrame, learn_from: str, id_col: str = "doc_id",
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         is_word = known.column("word").to_numpy()
         key, worth = known.column("key").to_numpy(), known.column("worth").to_numpy()
-        order = np.argsort(key[is_word])
-        word_keys, totals = key[is_word][order], worth[is_word][order]
-        order = np.argsort(key[~is_word])
-        gram_keys, logs = key[~is_word][order], worth[~is_word][order]
+        total = Lookup(key[is_word], worth[is_word])
+        log = Lookup(key[~is_word], worth[~is_word])
         counts: dict[bytes, float] = {}
         out = []
         for batch in table.to_batches():
             for text in as_bytes(batch.column("text")):
                 words_ = folded_words(text)
-                score_ = logs[np.searchsorted(gram_keys, grams(token_stream(words_)))].sum()
+                score_ = log(grams(token_stream(words_))).sum()
                 words_.append(END)
                 new = [w for w in set(words_) if w not in counts]
-                counts.update(zip(new, totals[np.searchsorted(word_keys, _word_keys(new))].tolist()))
+                counts.update(zip(new, total(_word_keys(new)).tolist()))
                 seen = np.fromiter(map(counts.__getitem__, words_), np.float64, len(words_))
                 out.append((len(words_), int((seen > 0).sum()), float(score_),
                             float(np.log10(seen + 1).sum() - len(words_) * per_token)))
