@@ -71,15 +71,16 @@ class TextEncoder:
 
     def _learn(self, words: list[bytes], together: int = 256) -> None:
         """Encode words, many to a text; offsets tell whose each token is."""
-        groups = [[w.decode() for w in words[i:i + together]] for i in range(0, len(words), together)]
-        found = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
-        for i, (group, encoding) in enumerate(zip(groups, found)):
+        groups = [words[i:i + together] for i in range(0, len(words), together)]
+        found = self.tokenizer.encode_batch([b" ".join(g).decode() for g in groups],
+                                            add_special_tokens=False)
+        for group, encoding in zip(groups, found):
             ids = np.array(encoding.ids, "<u4")
             starts = np.array([a for a, _ in encoding.offsets], np.int64)
-            begins = np.cumsum([0] + [len(w) + 1 for w in group])
+            begins = np.cumsum([0] + [len(w.decode()) + 1 for w in group])
             cuts = np.searchsorted(starts, begins).tolist()
             data = ids.tobytes()
-            for word, a, b in zip(words[i * together:], cuts, cuts[1:]):
+            for word, a, b in zip(group, cuts, cuts[1:]):
                 self.known[word] = data[4 * a:4 * b]
 
     def _tokens(self, text: str, shift: int) -> list[Token]:

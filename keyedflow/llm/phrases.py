@@ -51,9 +51,9 @@ def next_level(symbols: np.ndarray, owner: np.ndarray, level: int) -> tuple[np.n
     symbols = np.where(runs > 1, _mixed(symbols ^ _mixed(runs)), symbols)
     first = np.append(True, owner[1:] != owner[:-1])
     labels = _toss(_toss(_toss(symbols, first), first), first).astype(np.int8)
-    peaks = first.copy()
-    peaks[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
-    starts = np.flatnonzero(peaks)
+    before, after = np.append(-1, labels[:-1]), np.append(labels[1:], -1)
+    after[np.append(first[1:], True)] = -1  # other texts have no say
+    starts = np.flatnonzero(first | (labels > before) & (labels >= after))
     sizes = np.diff(np.append(starts, len(symbols)))
     place = (np.arange(len(symbols)) - np.repeat(starts, sizes)).astype(np.uint64)
     parts = _mixed(symbols + place * np.uint64(0xD6E8FEB86659FD93))
