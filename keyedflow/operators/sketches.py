@@ -11,10 +11,12 @@ def approx_distinct(df: DataFrame, group_cols: list, value: str, lg_config_k: in
     """Distinct ``value`` per group from mergeable HLL sketches.
 
     ``lg_config_k`` = 14 gives about 0.8% relative standard error; small
-    groups are counted nearly exactly by the sketch's sparse mode.
+    groups are counted nearly exactly by the sketch's sparse mode.  A fixed
+    character goes before each value, since the sketch skips empty strings.
     """
+    marked = F.concat(F.lit("="), F.col(value))
     return (df.groupBy(*group_cols)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k)).cast("double")
                  .alias("distinct_count")))
 
 

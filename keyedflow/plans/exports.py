@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from ..functions import payload_status
-from ..operators.routing import spread_for_cpu
 from ..sinks.folders import (date_partitioned_schema, fan_out_table, write_by_event_date,
                              write_payloads, write_split, write_text_lines)
 from ..sources.schemas import RECORD_SCHEMA
@@ -45,7 +44,7 @@ FROM action_records
 def text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render action records as ``(key,[signed bytes])`` text lines."""
     path = output_folder(spark, out_dir, "text-export")
-    write_text_lines(spread_for_cpu(read_table(spark, tables_dir, "action_records")), path)
+    write_text_lines(read_table(spark, tables_dir, "action_records"), path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
@@ -67,7 +66,7 @@ def payload_validation_quarantine(spark: SparkSession, tables_dir: str,
     the quarantine.  Returns ``seq, key, status`` for all records.
     """
     path = output_folder(spark, out_dir, "payload-validation")
-    write_split(spread_for_cpu(read_table(spark, tables_dir, "action_records")), path,
+    write_split(read_table(spark, tables_dir, "action_records"), path,
                 payload_status("value"))
     written = spark.read.schema(with_column(RECORD_SCHEMA, "status")).parquet(path)
     return written.select("seq", "key", "status")

@@ -21,6 +21,7 @@ from ..operators.routing import EVEN_TAG, ODD_TAG, hash_parity_split, select_sid
 from ..sources.tables import read_table
 from .common import output_folder, write_and_read_back
 from .sql_parts import floor_ms, parity, ts_of_ms
+from .job_config import require_sound_job
 
 FLAGSHIP_COLUMNS = ["origin", "key", "value", "tag", "window_start", "pane_size"]
 
@@ -116,8 +117,10 @@ def branch_and_merge(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     The tag read by the router's consumer comes from the job's step
     settings (step ``5`` of ``branch_demo``), defaulting to "12".  The
-    consumer's output is written too, and is empty.
+    consumer's output is written too, and is empty.  A job with faulty
+    settings is refused.
     """
+    require_sound_job(spark, tables_dir, "branch_demo")
     tag = step_setting(spark, tables_dir, "branch_demo", "5", "side_out_tag") or "12"
     records = read_table(spark, tables_dir, "action_records")
     sink, consumer = branch_and_merge_records(records, tag)
@@ -129,32 +132,37 @@ def branch_and_merge(spark: SparkSession, tables_dir: str, out_dir: str | None =
 BRANCH_AND_MERGE_SQL = "SELECT seq, key, value, ts, arrival FROM action_records"
 
 
-def multi_path_delivery_records(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stacked diamonds: returns ``(sink_x, sink_y)``.
+#: Stacked diamonds: the steps that read each step's output.
+DIAMONDS = {"A": ("3",), "B": ("2", "4"), "2": ("3",), "4": ("3",), "3": ("5", "6", "7", "Y"),
+            "5": ("X",), "6": ("X",), "7": ("8",), "8": ("X",)}
 
-    A feeds 3; B feeds 2 and 4; 2 and 4 feed 3; 3 feeds 5, 6, 7 and sink Y;
-    7 feeds 8; 5, 6 and 8 feed sink X.  Each step forwards every record.
-    """
-    s2, s4 = b, b
-    s3 = union_all(a, s2, s4)
-    s5, s6, s7 = s3, s3, s3
-    s8 = s7
-    return union_all(s5, s6, s8), s3
+
+def delivered_sinks(step: str, readers: dict[str, tuple[str, ...]]) -> list[str]:
+    """The sink at the end of each path from ``step``: one copy arrives for each."""
+    if step not in readers:
+        return [step]
+    return [sink for reader in readers[step] for sink in delivered_sinks(reader, readers)]
+
+
+def multi_path_delivery_records(sources: dict[str, DataFrame],
+                                readers: dict[str, tuple[str, ...]] = DIAMONDS) -> DataFrame:
+    """What all sinks receive when each step forwards every record, with the
+    column ``sink`` added.  Copies are made from one scan of each source."""
+    return union_all(*(
+        rows.withColumn("sink", F.explode(F.array(*map(F.lit, delivered_sinks(name, readers)))))
+        for name, rows in sources.items()))
 
 
 def multi_path_delivery(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the diamond graph once, writing both sinks, and count copies.
 
-    Both sinks are written in one Spark job per sink; the report counts,
-    per sink, origin and seq, how many copies arrived.
+    The report counts, per sink, origin and seq, how many copies arrived.
     """
-    cols = ["origin", "seq"]
-    a = read_table(spark, tables_dir, "action_records").select(F.lit("A").alias("origin"), "seq")
-    b = read_table(spark, tables_dir, "exposure_records").select(F.lit("B").alias("origin"), "seq")
-    x, y = multi_path_delivery_records(a.select(*cols), b.select(*cols))
+    sources = {name: read_table(spark, tables_dir, table).select(F.lit(name).alias("origin"), "seq")
+               for name, table in (("A", "action_records"), ("B", "exposure_records"))}
     root = output_folder(spark, out_dir, "multi-path-delivery")
-    sinks = union_all(x.withColumn("sink", F.lit("X")), y.withColumn("sink", F.lit("Y")))
-    written = write_and_read_back(sinks, f"{root}/sinks", partition_by=["sink"])
+    written = write_and_read_back(multi_path_delivery_records(sources), f"{root}/sinks",
+                                  partition_by=["sink"])
     return (written.groupBy("sink", "origin", "seq")
             .agg(F.count(F.lit(1)).alias("copies"))
             .select("sink", "origin", "seq", "copies"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.records import ingest_bus_keyed, ingest_bus_records, subscribe
 from ..sources.bus import latest_commits, log_end_offsets, read_bus, resume_from_commits
 from ..sources.files import read_records
-from ..sources.tables import read_table, table_path
+from ..session import materialize
+from ..sources.tables import read_if_written, read_table, table_path
 from .common import output_folder, write_and_read_back
 
 BUS_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -82,12 +83,9 @@ def dedup_append(messages: DataFrame, path: str) -> DataFrame:
     """
     spark = messages.sparkSession
     distinct = messages.dropDuplicates(MESSAGE_ID)
-    try:
-        existing = spark.read.parquet(path).select(*MESSAGE_ID)
-        existing.limit(1).collect()
-    except Exception:  # no table yet: first run
-        existing = None
-    fresh = distinct if existing is None else distinct.join(existing, MESSAGE_ID, "left_anti")
+    existing = read_if_written(spark, path, messages.schema)
+    fresh = distinct if existing is None else distinct.join(
+        existing.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(messages.schema).parquet(path)
 
@@ -144,18 +142,20 @@ def bus_commit_offsets(spark: SparkSession, tables_dir: str, group: str = "profi
                        topics: str = "feed_action,feed_exposure", commit_time=None,
                        out_dir: str | None = None) -> DataFrame:
     """Commit the group's new positions after consuming all subscribed
-    messages: the commit history (old commits plus the new ones, stamped
-    ``commit_time``, default now) is written to a new history table, and
-    the new commits are returned."""
+    messages, and return them.  They are appended, stamped ``commit_time``
+    (default now), to the job's own commit history, which starts as a copy of
+    the stored one; a later run on the same folder goes on from there."""
     bus = subscribe(read_table(spark, tables_dir, "bus_messages"), topics)
-    commits = read_table(spark, tables_dir, "committed_offsets")
-    fresh = new_commits(bus, commits, group)
+    history = f"{output_folder(spark, out_dir, 'bus-commit-offsets')}/committed_offsets"
+    stored = read_table(spark, tables_dir, "committed_offsets")
+    if read_if_written(spark, history) is None:
+        stored.write.parquet(history)
+    commits = spark.read.schema(stored.schema).parquet(history)
+    fresh = materialize(new_commits(bus, commits, group), "new-commits")
     when = F.current_timestamp() if commit_time is None else F.lit(commit_time).cast("timestamp")
-    history = commits.unionByName(fresh.select(
-        "group_id", "topic", "partition", "offset", when.alias("committed_at")))
-    root = output_folder(spark, out_dir, "bus-commit-offsets")
-    write_and_read_back(history, f"{root}/committed_offsets")
-    return write_and_read_back(fresh, f"{root}/new_commits")
+    fresh.select("group_id", "topic", "partition", "offset", when.alias("committed_at")) \
+        .write.mode("append").parquet(history)
+    return fresh
 
 
 BUS_COMMIT_OFFSETS_SQL = f"""
@@ -199,14 +199,20 @@ def last_event_upsert(spark: SparkSession, tables_dir: str, run_time: str | None
 
     ``run_time`` stamps replaced rows; by default it is the arrival time of
     the newest action record, the moment a replay of the table ends.  The
-    upserted table is written as a new version and returned.
+    upserted table is written as a new version and returned; a later run on the
+    same folder starts from the last version.
     """
+    root = output_folder(spark, out_dir, "last-event-upsert")
     current = read_table(spark, tables_dir, "last_events")
+    written = read_if_written(spark, root)
+    version = 0 if written is None else int(written.agg(F.max("version")).first()[0]) + 1
+    if version:
+        current = spark.read.schema(current.schema).parquet(f"{root}/version={version - 1}")
     records = read_table(spark, tables_dir, "action_records")
     stamp = F.lit(run_time).cast("timestamp") if run_time else (
         F.lit(records.agg(F.max("arrival")).first()[0]))
     merged = upsert_last_events(current, records, stamp)
-    return write_and_read_back(merged, output_folder(spark, out_dir, "last-event-upsert"))
+    return write_and_read_back(merged, f"{root}/version={version}")
 
 
 LAST_EVENT_UPSERT_SQL = """

@@ -47,6 +47,19 @@ def reachability(edges: DataFrame, max_steps: int) -> DataFrame:
     return reach
 
 
+def on_cycles_or_between(edges: DataFrame) -> DataFrame:
+    """Edges left after peeling off, round by round, those from steps without
+    parents and those to steps without children; none for a job without cycle."""
+    left, before = materialize(edges), -1
+    while (now := left.count()) not in (0, before):
+        before = now
+        ends = left.select("job_id", F.col("dst").alias("src")).distinct()
+        starts = left.select("job_id", F.col("src").alias("dst")).distinct()
+        left = materialize(left.join(ends, ["job_id", "src"], "left_semi")
+                           .join(starts, ["job_id", "dst"], "left_semi").select("job_id", "src", "dst"))
+    return left
+
+
 def _max_steps(steps: DataFrame) -> int:
     row = steps.groupBy("job_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
     return int(row[0] or 1)
@@ -65,7 +78,9 @@ def job_problems(steps: DataFrame, max_steps: int | None = None) -> DataFrame:
     unknown = (edges.join(declared.withColumnRenamed("step_id", "dst"), ["job_id", "dst"], "left_anti")
                .select("job_id", F.col("src").alias("step_id"),
                        F.lit("unknown_child").alias("problem"), F.col("dst").alias("detail")))
-    reach = reachability(edges, max_steps if max_steps is not None else _max_steps(steps))
+    looped = on_cycles_or_between(edges)
+    reach = looped if looped.isEmpty() else reachability(
+        looped, max_steps if max_steps is not None else _max_steps(steps))
     cycle = (reach.where(F.col("src") == F.col("dst"))
              .select("job_id", F.col("src").alias("step_id"), F.lit("cycle").alias("problem"),
                      F.lit(None).cast("string").alias("detail")))
@@ -91,8 +106,8 @@ def job_config_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_sound_job(spark: SparkSession, tables_dir: str, job_id: str) -> None:
     """Refuse to run ``job_id`` when its configuration has any problem."""
-    problems = (job_config_validation(spark, tables_dir).where(F.col("job_id") == job_id)
-                .limit(20).collect())
+    steps = read_table(spark, tables_dir, "job_steps").where(F.col("job_id") == job_id)
+    problems = job_problems(steps).orderBy("step_id", "problem", "detail").collect()
     if problems:
         listed = "; ".join(f"{r['step_id']}: {r['problem']}" + (f" ({r['detail']})" if r["detail"] else "")
                            for r in problems)

@@ -154,11 +154,13 @@ FROM bus_messages GROUP BY ALL
 
 def topic_volume_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages, payload bytes and keys per topic and minute."""
-    bus = read_table(spark, tables_dir, "bus_messages").dropDuplicates(["topic", "partition", "offset"])
+    bus = (read_table(spark, tables_dir, "bus_messages")
+           .select("topic", "partition", "offset", "timestamp", "key", F.octet_length("value").alias("size"))
+           .dropDuplicates(["topic", "partition", "offset"]))
     keyed = F.col("key").isNotNull() & (F.octet_length("key") > 0)
     return (bus.groupBy("topic", from_millis(floor_to(to_millis("timestamp"), 60_000)).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
+                 F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
                  F.count(F.when(keyed, F.lit(1))).alias("keyed_messages"),
                  F.count_distinct(F.when(keyed, F.col("key"))).alias("distinct_keys")))
 

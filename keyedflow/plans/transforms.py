@@ -3,16 +3,16 @@ union and the two-input connect step."""
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..functions.payloads import json_string_field
 from ..operators.records import (connect, map_partitions_with_setup, rekey_by_field,
                                  split_payload_items, union_tagged, usable_records)
 from ..operators.routing import (hash_parity_split, partition_by_key, rebalance,
-                                 select_side_output, spread_for_cpu, tag_by_topic)
+                                 select_side_output, tag_by_topic)
 from ..sources.tables import read_table
+from .job_config import require_sound_job
 from .sql_parts import parity
 
 def _actions(spark, tables_dir):
@@ -21,7 +21,7 @@ def _actions(spark, tables_dir):
 
 def rekey_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action records re-keyed by the item (``doc``) they act on."""
-    return rekey_by_field(spread_for_cpu(_actions(spark, tables_dir)), "doc")
+    return rekey_by_field(_actions(spark, tables_dir), "doc")
 
 
 REKEY_BY_DOC_SQL = """
@@ -165,7 +165,7 @@ def job_settings(spark: SparkSession, tables_dir: str, job_id: str) -> dict[str,
 def _open_action_reader(settings: dict) -> dict:
     """Per-task setup: resolve the settings the record logic needs."""
     topics = [t for t in settings.get("topics", "").split(",") if t]
-    return {"group": settings.get("group.id"), "topics": set(topics), "decoder": json.JSONDecoder()}
+    return {"group": settings.get("group.id"), "topics": set(topics)}
 
 
 def _close_action_reader(resource: dict) -> None:
@@ -173,21 +173,9 @@ def _close_action_reader(resource: dict) -> None:
 
 
 def _read_actions(batch: pd.DataFrame, resource: dict) -> pd.DataFrame:
-    """Record logic: the action kind of each payload, with the job's group."""
-    decoder = resource["decoder"]
-
-    def act(v):
-        if v is None:
-            return None
-        try:
-            obj = decoder.decode(bytes(v).decode("utf-8"))
-        except (UnicodeDecodeError, ValueError):
-            return None
-        a = obj.get("act") if isinstance(obj, dict) else None
-        return a if isinstance(a, str) else None
-
+    """Record logic: the job's group and subscription beside each action kind."""
     return pd.DataFrame({
-        "seq": batch["seq"], "key": batch["key"], "act": batch["value"].map(act),
+        "seq": batch["seq"], "key": batch["key"], "act": batch["act"],
         "group_id": resource["group"], "subscribed": "feed_action" in resource["topics"],
     })
 
@@ -197,9 +185,11 @@ def parameterized_transform(spark: SparkSession, tables_dir: str,
     """Run Python record logic over all action records with per-task setup
     and teardown, and with the settings of job ``job_id`` on every worker:
     each record's action kind, the job's consumer group, and whether the
-    job subscribes to the action topic."""
+    job subscribes to the action topic.  A job with faulty settings is refused."""
+    require_sound_job(spark, tables_dir, job_id)
     settings = job_settings(spark, tables_dir, job_id)
-    actions = spread_for_cpu(_actions(spark, tables_dir).select("seq", "key", "value"))
+    actions = _actions(spark, tables_dir).select(
+        "seq", "key", json_string_field("value", "act").alias("act"))
     return map_partitions_with_setup(actions, PARAMETERIZED_SCHEMA, _read_actions,
                                      setup=_open_action_reader, teardown=_close_action_reader,
                                      settings=settings)

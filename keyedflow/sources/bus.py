@@ -4,7 +4,7 @@ A bus source is a comma-separated topic list plus consumer settings.  Live,
 it maps onto Spark's Kafka source; for replay, captured bus rows stored as
 parquet (the Kafka source's own row shape) are read with the same schema
 and the same topic semantics.  Read positions belong to Spark's checkpoint;
-a consumer group id is passed through only when asked for.
+other consumer settings, the group id among them, are passed through.
 """
 
 from __future__ import annotations
@@ -15,24 +15,25 @@ from ..operators.records import subscribe
 from .schemas import BUS_SCHEMA
 
 #: Settings that describe the subscription itself, not the consumer.
-SUBSCRIPTION_SETTINGS = ("topics", "group.id")
+SUBSCRIPTION_SETTINGS = ("topics", "id")
 
+#: Consumer settings that Spark's Kafka source sets itself and rejects.
+MANAGED_SETTINGS = ("auto.offset.reset", "enable.auto.commit", "interceptor.classes",
+                    "key.deserializer", "value.deserializer")
 
-def kafka_options(topics: str, properties: dict[str, str] | None = None,
-                  keep_group_id: bool = False) -> dict[str, str]:
+
+def kafka_options(topics: str, properties: dict[str, str] | None = None) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")``.
 
     Topics become ``subscribe`` (pieces kept as written, empty pieces
-    dropped); every other consumer setting is passed through with the
-    ``kafka.`` prefix, except the topic list and the group id, which Spark
-    manages itself unless ``keep_group_id``.
+    dropped); consumer settings are passed through with the ``kafka.`` prefix,
+    except the topic list, the source's own id and those that Spark manages.
     """
     pieces = [p for p in topics.split(",") if p != ""]
     opts = {"subscribe": ",".join(pieces)}
     for name, value in (properties or {}).items():
-        if name in SUBSCRIPTION_SETTINGS and not (keep_group_id and name == "group.id"):
-            continue
-        opts[f"kafka.{name}"] = str(value)
+        if name not in SUBSCRIPTION_SETTINGS + MANAGED_SETTINGS:
+            opts[f"kafka.{name}"] = str(value)
     return opts
 
 
@@ -47,7 +48,8 @@ def read_bus(spark: SparkSession, topics: str, path: str | None = None,
         reader = spark.readStream.format("kafka")
         for k, v in kafka_options(topics, properties).items():
             reader = reader.option(k, v)
-        return reader.load().select(*BUS_SCHEMA.fieldNames())
+        # The source may trim topic names; the subscription matches them exactly.
+        return subscribe(reader.load().select(*BUS_SCHEMA.fieldNames()), topics)
     reader = (spark.readStream if streaming else spark.read).schema(BUS_SCHEMA)
     return subscribe(reader.parquet(path), topics)
 
@@ -72,11 +74,9 @@ def latest_commits(commits: DataFrame, group: str | None) -> DataFrame:
 def resume_from_commits(bus: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Bus rows at or after the group's committed offset of their partition.
 
-    Partitions without a commit start from their earliest message.  The
-    position table has one row per bus partition -- a size set by the
-    topic layout, not by the data volume -- so it is broadcast.
+    Partitions without a commit start from their earliest message.
     """
-    positions = F.broadcast(latest_commits(commits, group))
+    positions = latest_commits(commits, group)
     return (bus.join(positions, ["topic", "partition"], "left")
             .where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
             .drop("committed"))

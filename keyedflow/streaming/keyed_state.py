@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from ..functions import key_or_empty, to_millis
+from ..operators.records import union_all
 from ..plans.common import output_folder
 from ..sources.tables import read_table_stream
-from .runner import end_input, ensure_folder, marker_stream, run_available, MARKER_SCHEMA
+from .runner import InputEnd, ensure_folder, marker_stream, run_to_end, MARKER_SCHEMA
 
 STATE_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
                 "buf_value array<binary>, buf_raw array<string>, count long, has_last boolean, "
@@ -92,81 +93,86 @@ def _fold_fn(mode: str, timeout_ms: int):
     return fn
 
 
-def ordered_keyed_fold(records: DataFrame, mode: str, time_col: str, delay_ms: int,
-                       timeout_ms: int = 0, control: DataFrame | None = None,
-                       side: F.Column | None = None) -> DataFrame:
-    """Fold each key's records in (time, side, seq) order on a stream.
+def ordered_keyed_fold(inputs: list[DataFrame], mode: str, time_col: str, delay_ms: int,
+                       timeout_ms: int = 0, control: DataFrame | None = None) -> DataFrame:
+    """Fold each key's records in (time, input, seq) order on a stream.
 
     ``mode`` is ``running_count``, ``emit_on_change``, ``inactivity`` or
-    ``latest_before`` (records with ``side`` 0 are remembered, side 1
-    records are answered with the latest side 0 record at or before them);
-    ``control`` is an optional marker stream (see
-    :func:`keyedflow.streaming.runner.marker_stream`) that ends the input.
+    ``latest_before`` (records of the first input are remembered, those of
+    the second are answered with the latest one at or before them).  Each input
+    has its own watermark and the slowest counts, so no input can make
+    another's rows late.  ``control`` is an optional marker stream (see
+    :func:`keyedflow.streaming.runner.marker_stream`) that ends all inputs.
     """
-    rows = records.where(F.col(time_col).isNotNull()).select(
-        key_or_empty("key").alias("key"), F.col("key").alias("raw_key"),
-        (F.lit(0) if side is None else side).cast("int").alias("side"), "seq", "value",
-        F.col(time_col).alias("t"), F.lit(False).alias("_end"))
-    if control is not None:
-        rows = rows.unionByName(control.select(
-            "key", F.lit(None).cast("string").alias("raw_key"), F.lit(0).alias("side"),
-            F.lit(None).cast("long").alias("seq"),
-            F.lit(None).cast("binary").alias("value"), F.col("time").alias("t"), "_end"))
-    rows = rows.withWatermark("t", f"{int(delay_ms)} milliseconds").withColumn("ms", to_millis("t"))
+    def prepared(side: int, records: DataFrame) -> DataFrame:
+        rows = records.where(F.col(time_col).isNotNull()).select(
+            key_or_empty("key").alias("key"), F.col("key").alias("raw_key"),
+            F.lit(side).alias("side"), "seq", "value", F.col(time_col).alias("t"),
+            F.lit(False).alias("_end"))
+        if control is not None:
+            rows = rows.unionByName(control.select(
+                "key", F.lit(None).cast("string").alias("raw_key"), F.lit(side).alias("side"),
+                F.lit(None).cast("long").alias("seq"),
+                F.lit(None).cast("binary").alias("value"), F.col("time").alias("t"), "_end"))
+        return rows.withWatermark("t", f"{int(delay_ms)} milliseconds")
+
+    rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
     return rows.groupBy("key").applyInPandasWithState(
         _fold_fn(mode, timeout_ms), OUTPUTS[mode], STATE_SCHEMA, "append", "EventTimeTimeout")
 
 
-def _run_fold(spark: SparkSession, tables_dir: str, mode: str, time_col: str, delay_ms: int,
-              timeout_ms: int, out_dir: str | None, max_files_per_trigger: int,
-              finish: bool) -> tuple[str, DataFrame]:
+def _run_fold(spark: SparkSession, tables_dir: str, tables: list[str], prepare, mode: str, time_col: str,
+              delay_ms: int, timeout_ms: int, out_dir: str | None, max_files_per_trigger: int | None,
+              finish: bool) -> DataFrame:
     root = output_folder(spark, out_dir, f"stream-{mode.replace('_', '-')}")
     ensure_folder(spark, f"{root}/control", MARKER_SCHEMA)
-    actions = read_table_stream(spark, tables_dir, "action_records", max_files_per_trigger)
-    folded = ordered_keyed_fold(actions, mode, time_col, delay_ms, timeout_ms,
+    end = InputEnd(spark, root, tables_dir, *tables)
+    inputs = [prepare(read_table_stream(spark, tables_dir, t, max_files_per_trigger)) for t in tables]
+    folded = ordered_keyed_fold(inputs, mode, time_col, delay_ms, timeout_ms,
                                 marker_stream(spark, f"{root}/control"))
 
     def start():
         return (folded.writeStream.outputMode("append").format("parquet")
                 .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint"))
 
-    run_available(start())
-    if finish:
-        end_input(spark, f"{root}/control")
-        run_available(start())
-    return root, spark.read.schema(folded.schema).parquet(f"{root}/sink")
+    run_to_end(spark, root, start, end, finish)
+    return spark.read.schema(folded.schema).parquet(f"{root}/sink")
+
+
+def _run_action_fold(spark: SparkSession, tables_dir: str, *options) -> DataFrame:
+    return _run_fold(spark, tables_dir, ["action_records"], lambda rows: rows, *options)
 
 
 def streaming_running_count(spark: SparkSession, tables_dir: str, delay_ms: int = 3_600_000,
-                            out_dir: str | None = None, max_files_per_trigger: int = 1,
+                            out_dir: str | None = None, max_files_per_trigger: int | None = None,
                             finish: bool = True) -> DataFrame:
     """Running record count per key in arrival order, on the action stream."""
-    _, out = _run_fold(spark, tables_dir, "running_count", "arrival", delay_ms, 0, out_dir,
-                       max_files_per_trigger, finish)
+    out = _run_action_fold(spark, tables_dir, "running_count", "arrival", delay_ms, 0, out_dir,
+                           max_files_per_trigger, finish)
     return out.select("seq", "key", F.timestamp_millis("arrival_ms").alias("arrival"), "running_count")
 
 
 def streaming_emit_on_change(spark: SparkSession, tables_dir: str, delay_ms: int = 3_600_000,
-                             out_dir: str | None = None, max_files_per_trigger: int = 1,
+                             out_dir: str | None = None, max_files_per_trigger: int | None = None,
                              finish: bool = True) -> DataFrame:
     """Action records whose payload differs from the key's previous one."""
-    _, out = _run_fold(spark, tables_dir, "emit_on_change", "arrival", delay_ms, 0, out_dir,
-                       max_files_per_trigger, finish)
+    out = _run_action_fold(spark, tables_dir, "emit_on_change", "arrival", delay_ms, 0, out_dir,
+                           max_files_per_trigger, finish)
     return out.select("seq", "key", "value", F.timestamp_millis("arrival_ms").alias("arrival"))
 
 
 def streaming_inactivity_alerts(spark: SparkSession, tables_dir: str, timeout_ms: int = 1_800_000,
                                 delay_ms: int = 600_000, out_dir: str | None = None,
-                                max_files_per_trigger: int = 1, finish: bool = True) -> DataFrame:
+                                max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Inactivity alerts per key from event-time timers on the action stream."""
-    _, out = _run_fold(spark, tables_dir, "inactivity", "ts", delay_ms, timeout_ms, out_dir,
-                       max_files_per_trigger, finish)
+    out = _run_action_fold(spark, tables_dir, "inactivity", "ts", delay_ms, timeout_ms, out_dir,
+                           max_files_per_trigger, finish)
     return out.select("key", "last_seq", F.timestamp_millis("alert_at_ms").alias("alert_at"))
 
 
 def streaming_latest_exposure_before_action(spark: SparkSession, tables_dir: str,
                                             delay_ms: int = 600_000, out_dir: str | None = None,
-                                            max_files_per_trigger: int = 1,
+                                            max_files_per_trigger: int | None = None,
                                             finish: bool = True) -> DataFrame:
     """Keyed two-input state on streams: each action with the same key's
     latest exposure at or before its event time.
@@ -176,25 +182,8 @@ def streaming_latest_exposure_before_action(spark: SparkSession, tables_dir: str
     keeping only the latest exposure in state.  Null or empty keys and rows
     without an event time are ignored.
     """
-    root = output_folder(spark, out_dir, "stream-latest-exposure")
-    ensure_folder(spark, f"{root}/control", MARKER_SCHEMA)
-
-    def side_rows(name, side):
-        df = read_table_stream(spark, tables_dir, name, max_files_per_trigger)
-        return df.where(F.col("key").isNotNull() & (F.col("key") != "")).withColumn("_side", F.lit(side))
-
-    both = side_rows("exposure_records", 0).unionByName(side_rows("action_records", 1))
-    folded = ordered_keyed_fold(both, "latest_before", "ts", delay_ms, 0,
-                                marker_stream(spark, f"{root}/control"), side=F.col("_side"))
-
-    def start():
-        return (folded.writeStream.outputMode("append").format("parquet")
-                .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint"))
-
-    run_available(start())
-    if finish:
-        end_input(spark, f"{root}/control")
-        run_available(start())
-    out = spark.read.schema(folded.schema).parquet(f"{root}/sink")
+    out = _run_fold(spark, tables_dir, ["exposure_records", "action_records"],
+                    lambda rows: rows.where(F.col("key").isNotNull() & (F.col("key") != "")),
+                    "latest_before", "ts", delay_ms, 0, out_dir, max_files_per_trigger, finish)
     return out.select("action_seq", "key", "exposure_seq",
                       F.timestamp_millis("exposure_ms").alias("exposure_ts"))

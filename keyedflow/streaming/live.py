@@ -83,7 +83,7 @@ def live_count_or_time(records: DataFrame, n: int = 3, timeout_ms: int = 2000,
 
 def streaming_count_or_time_live(spark: SparkSession, tables_dir: str, n: int = 3,
                                  timeout_ms: int = 2000, out_dir: str | None = None,
-                                 max_files_per_trigger: int = 1,
+                                 max_files_per_trigger: int | None = None,
                                  idle_wait_s: float | None = None) -> DataFrame:
     """Run live count-or-time over the action stream until the input is
     consumed and every pending deadline has fired, then stop.

@@ -14,13 +14,12 @@ from .compare import spark_rows
 
 
 def test_kafka_options_pass_consumer_settings_but_not_subscription():
-    # Made-up broker address and settings.
+    # Topic pieces are kept as written; a leading space is part of the name.
     opts = kafka_options("feed_action, app_log,,x", {
-        "topics": "ignored", "group.id": "g1", "bootstrap.servers": "broker:9092",
-        "fetch.max.wait.ms": 20000})
-    assert opts == {"subscribe": "feed_action, app_log,x",
-                    "kafka.bootstrap.servers": "broker:9092", "kafka.fetch.max.wait.ms": "20000"}
-    assert kafka_options("t", {"group.id": "g1"}, keep_group_id=True)["kafka.group.id"] == "g1"
+        "topics": "ignored", "id": "source-1", "group.id": "g", "enable.auto.commit": "true",
+        "auto.offset.reset": "latest", "bootstrap.servers": "host:9092", "max.poll.records": 500})
+    assert opts == {"subscribe": "feed_action, app_log,x", "kafka.group.id": "g",
+                    "kafka.bootstrap.servers": "host:9092", "kafka.max.poll.records": "500"}
 
 
 def test_generic_sink_and_source_round_trip_table_and_stream(spark, sf0001):

@@ -2,6 +2,7 @@
 within what a watermark may drop, across stops and restarts."""
 
 import os
+import shutil
 import tempfile
 import time
 
@@ -37,7 +38,8 @@ def split_tables(sf001):
 
 def test_bus_ingest_stream_equals_batch_across_restart(spark, split_tables):
     out = tempfile.mkdtemp(prefix="kf-stream-")
-    first = jobs.streaming_bus_ingest_restart(spark, split_tables, out_dir=out, max_batches=1).count()
+    first = jobs.streaming_bus_ingest_restart(spark, split_tables, out_dir=out, max_batches=1,
+                                              max_files_per_trigger=1).count()
     result = jobs.streaming_bus_ingest_restart(spark, split_tables, out_dir=out)
     batch = ingest.bus_ingest_records(spark, split_tables)
     assert 0 < first < batch.count()
@@ -127,20 +129,21 @@ def test_change_log_merge_follows_the_sequential_rule(spark):
     t = lambda s: __import__("datetime").datetime(2025, 3, 3, 0, 0, s)
     base = spark.createDataFrame([("a", 1, b"x", t(5), t(0)), ("b", 2, b"y", t(5), t(0))], schema)
     # Made-up batches: "a" gets an equal-ts change (ignored) then a newer one;
-    # "b" gets an older change (ignored); "c" is new, twice with equal ts.
+    # "b" gets an older change (ignored); "c" is new, twice with equal ts, and
+    # the greater seq wins although an earlier batch could have had it.
     changes = spark.createDataFrame([
         ("a", 10, b"p", t(5), t(1), 0), ("a", 11, b"q", t(9), t(2), 1),
         ("b", 12, b"r", t(1), t(1), 0),
         ("c", 13, b"s", t(7), t(1), 0), ("c", 14, b"u", t(7), t(2), 1)],
         schema + ", _batch long")
-    got = {r["key"]: (r["seq"], r["updated_at"]) for r in merge_last_events(base, changes).collect()}
-    assert got == {"a": (11, t(2)), "b": (2, t(0)), "c": (13, t(1))}
+    got = {r["key"]: (r["seq"], r["updated_at"]) for r in merge_last_events(base.withColumn("from_start", F.lit(True)), changes).collect()}
+    assert got == {"a": (11, t(2)), "b": (2, t(0)), "c": (14, t(2))}
 
 
 def test_last_event_upsert_stream_with_compaction(spark, split_tables, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     out = tempfile.mkdtemp(prefix="kf-upsert-")
-    got = jobs.streaming_last_event_upsert(spark, split_tables, out_dir=out)
+    got = jobs.streaming_last_event_upsert(spark, split_tables, out_dir=out, max_files_per_trigger=1)
     assert len(os.listdir(f"{out}/base")) > 1
     full = ingest.last_event_upsert(spark, split_tables)
     cols = ["key", "seq", "value", "ts"]
@@ -166,7 +169,65 @@ def test_route_window_merge_stream_resumes_after_a_stop(spark, split_tables):
     # so the resumed result is checked against the stated guarantees.
     out = tempfile.mkdtemp(prefix="kf-rwm-")
     partial = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out,
-                                                max_batches=1, finish=False).count()
+                                                max_batches=1, finish=False,
+                                                max_files_per_trigger=1).count()
     resumed = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out)
     assert 0 < partial < resumed.count()
     _assert_flagship_stream_invariants(resumed, flagship.route_window_merge(spark, split_tables))
+
+
+def _copy_files(source: str, target: str, counts: dict[str, range]) -> None:
+    for name, files in counts.items():
+        os.makedirs(f"{target}/{name}.parquet", exist_ok=True)
+        for i in files:
+            shutil.copy(f"{source}/{name}.parquet/part-{i}.parquet", f"{target}/{name}.parquet")
+
+
+@pytest.mark.parametrize("name", ["event_counts_watermark", "session_counts_watermark", "running_count",
+                                  "latest_exposure_before_action", "route_window_merge"])
+def test_stream_resumes_with_new_files_and_refuses_them_after_its_end(spark, split_tables, name):
+    from keyedflow.plans import stateful
+    from keyedflow.streaming import keyed_state
+    stream_job = getattr(jobs, f"streaming_{name}", None) or getattr(keyed_state, f"streaming_{name}")
+    batch = {"event_counts_watermark": windowed.tumbling_event_counts,
+             "session_counts_watermark": windowed.session_event_counts,
+             "running_count": stateful.running_count_per_key,
+             "latest_exposure_before_action": joined.latest_exposure_before_action,
+             "route_window_merge": flagship.route_window_merge}[name]
+    tables, out = tempfile.mkdtemp(prefix="kf-tables-"), tempfile.mkdtemp(prefix="kf-resume-")
+    options = {"delay_ms": 30 * 86_400_000, "out_dir": out}  # every row is on time
+    # Uneven inputs: one exposure file beside three of actions.
+    _copy_files(split_tables, tables, {"action_records": range(3), "exposure_records": range(1),
+                                       "bus_messages": range(2)})
+    stream_job(spark, tables, finish=False, **options)
+    _copy_files(split_tables, tables, {"action_records": range(3, 4), "exposure_records": range(1, 4),
+                                       "bus_messages": range(2, 3)})
+    got = stream_job(spark, tables, **options)
+    full = spark_rows(batch(spark, tables).select(*got.columns))
+    assert spark_rows(got) == full
+    assert spark_rows(stream_job(spark, tables, **options)) == full
+    _copy_files(split_tables, tables, {"bus_messages": range(3, 4)})
+    shutil.copy(f"{split_tables}/action_records.parquet/part-0.parquet",
+                f"{tables}/action_records.parquet/part-9.parquet")
+    with pytest.raises(ValueError, match="new files"):
+        stream_job(spark, tables, **options)
+
+
+def test_a_time_limit_that_is_hit_raises(spark, split_tables):
+    from keyedflow.sources.tables import read_table_stream
+    from keyedflow.streaming.runner import run_available
+    slow = read_table_stream(spark, split_tables, "action_records", 1).writeStream.foreachBatch(
+        lambda batch, number: time.sleep(2)).option("checkpointLocation", tempfile.mkdtemp(prefix="kf-limit-"))
+    for batches in (None, 4):
+        with pytest.raises(TimeoutError):
+            run_available(slow, timeout_s=0.5, max_batches=batches)
+
+
+def test_commits_and_upserts_go_on_from_their_last_run(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="kf-again-")
+    first = ingest.bus_commit_offsets(spark, sf0001, out_dir=f"{out}/commits").collect()
+    again = ingest.bus_commit_offsets(spark, sf0001, out_dir=f"{out}/commits").collect()
+    assert {(r.topic, r.partition): r.previous_offset for r in again} == {
+        (r.topic, r.partition): r.offset for r in first}
+    rows = [spark_rows(ingest.last_event_upsert(spark, sf0001, out_dir=f"{out}/last")) for _ in range(2)]
+    assert rows[0] == rows[1]
