@@ -14,7 +14,7 @@ import argparse
 import inspect
 import json
 
-from .plans import (exports, flagship, ingest, job_config, joined, monitoring, stateful,
+from .plans import (exports, flagship, ingest, job_config, joined, monitoring, reports, stateful,
                     transforms, windowed)
 from .session import build_session
 from .streaming import jobs as streaming, keyed_state, live
@@ -47,6 +47,8 @@ JOBS = {
         monitoring.approx_lateness_quantiles, monitoring.hot_key_share_per_hour,
         monitoring.consumer_lag, monitoring.daily_active_keys,
         monitoring.duplicate_delivery_report, monitoring.topic_volume_per_minute,
+        reports.item_click_rates, reports.user_profiles, reports.session_action_flow,
+        reports.exposure_response_report, reports.configured_source_ingest,
         job_config.job_config_validation, job_config.job_delivery_counts,
         streaming.streaming_route_window_merge, streaming.streaming_bus_ingest_restart,
         streaming.streaming_event_counts_watermark, streaming.streaming_session_counts_watermark,
