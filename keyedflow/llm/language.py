@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
+#: Text whose n-grams are counted at once, which bounds a task's memory.
+CHARS_AT_ONCE = 1 << 20
 
 
 @cache
@@ -86,6 +88,20 @@ class Profiles:
         return self.names[best], float(1 - distance[best] / self.size)
 
 
+def _joined(langs: list[str], texts: list[str]):
+    """Texts of one language joined until they are long enough to count at once."""
+    waiting: dict[str, list[str]] = {}
+    size: dict[str, int] = {}
+    for lang, text in zip(langs, texts):
+        waiting.setdefault(lang, []).append(text)
+        size[lang] = size.get(lang, 0) + len(text)
+        if size[lang] >= CHARS_AT_ONCE:
+            yield lang, " ".join(waiting.pop(lang))
+            size[lang] = 0
+    for lang, rest in waiting.items():
+        yield lang, " ".join(rest)
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, text_col: str = "text",
                    lang_col: str = "lang") -> Profiles:
     """Count n-grams over all rows that have a text and a language; only the
@@ -95,11 +111,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, text_col: str = "t
 
     def run(batches):
         for batch in batches:
-            by_lang: dict[str, list[str]] = {}
-            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, texts in by_lang.items():
-                codes, counts = ngram_counts(" ".join(texts))
+            for lang, text in _joined(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                codes, counts = ngram_counts(text)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)),
                      pa.array(counts.astype(np.int64))], ["lang", "code", "n"])
