@@ -36,6 +36,8 @@ PLACE = 20
 PIECE = (1 << PLACE) - 1
 #: Text whose stretches make up one part of the order.
 BYTES_PER_PART = 4 << 20
+#: Text that a task scans at once; its arrays take about ten times as much.
+BYTES_PER_CHUNK = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -191,7 +193,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
         raise ValueError(f"length must be over {ANCHOR}")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     stored = store_chunks(docs.select(F.struct(*others).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                                      F.col(text_col).alias("text")), in_order=True)
+                                      F.col(text_col).alias("text")), in_order=True,
+                          bytes_per_chunk=BYTES_PER_CHUNK)
     size = stored.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(1, size // BYTES_PER_PART)
 
@@ -232,6 +235,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
         for found, old in ((runs, known), (windows, known_windows)):
             if found:
                 at, first, last, key = (np.concatenate(x) for x in zip(*found))
+                found.clear()  # the joined arrays take their place
                 gone = _among(key, old) | _earlier_here(key, ids[at])
                 covered.append(np.array([at[gone], first[gone], last[gone] + length]))
         gone = np.concatenate(covered, axis=1) if covered else np.empty((3, 0), np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from keyedflow.llm import (bpe, chunks, idcoder, idfiles, language, mixing, nearest, ordered, phrases,
+from keyedflow.llm import (bpe, idcoder, idfiles, language, mixing, nearest, ordered, phrases,
                            ppm, quality, repeats, simhash)
 from keyedflow.llm.jobs import word_tokenizer
 from keyedflow.session import work_folder
@@ -50,7 +50,7 @@ def nothing(spark):
 
 @pytest.mark.parametrize("chunk_bytes", [1 << 24, 3000])
 def test_repeats_match_a_plain_scan(spark, rows, docs, nothing, chunk_bytes, monkeypatch):
-    monkeypatch.setattr(chunks.store_chunks, "__defaults__", (False, chunk_bytes))
+    monkeypatch.setattr(repeats, "BYTES_PER_CHUNK", chunk_bytes)
     found = repeats.remove_repeats(docs).collect()
     want = without_repeats([r[:2] for r in rows])
     assert {r.doc_id: (r.n_bytes, r.n_bytes - len(r.kept), len(r.spans)) for r in found} == {
