@@ -38,6 +38,7 @@ JOBS = {
         windowed.session_event_counts, windowed.window_pane_summary, windowed.window_release,
         joined.window_join_actions_exposures, joined.window_cogroup_counts_job,
         joined.exposures_without_action, joined.interval_join_exposure_action,
+        joined.exposure_action_payloads,
         joined.interval_join_exact_offset, joined.latest_exposure_before_action,
         stateful.running_count_per_key, stateful.emit_on_change_job,
         stateful.inactivity_alerts_job, stateful.late_row_quarantine,

@@ -157,6 +157,16 @@ def session_counts(df: DataFrame, time_col: str, gap_ms: int, key: str = "key")
                     F.col("rows").cast("bigint").alias("rows"))
 
 
+def window_panes(df: DataFrame, time_col: str, size_ms: int, outputs: dict[str, Column],
+                 key: str = "key") -> DataFrame:
+    """``key``, ``window_start`` and the given aggregate expressions for each
+    key's tumbling window.  Rows without a time belong to none."""
+    start = from_millis(floor_to(to_millis(time_col), size_ms))
+    return (df.where(F.col(time_col).isNotNull())
+            .groupBy(key_or_empty(key).alias("key"), start.alias("window_start"))
+            .agg(*(c.alias(name) for name, c in outputs.items())))
+
+
 def pane_summary(df: DataFrame, time_col: str, size_ms: int, key: str = "key") -> DataFrame:
     """Summary of each key's tumbling window pane.
 
@@ -164,17 +174,10 @@ def pane_summary(df: DataFrame, time_col: str, size_ms: int, key: str = "key") -
     last record by (time, seq).  All algebraic aggregates: no pane is
     collected into memory.
     """
-    timed = (df.where(F.col(time_col).isNotNull())
-             .select(key_or_empty(key).alias("key"), to_millis(time_col).alias("ms"),
-                     "seq", "value"))
-    return (timed.groupBy("key", from_millis(floor_to("ms", size_ms)).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("value").alias("distinct_values"),
-                 F.min(F.struct("ms", "seq")).alias("_first"),
-                 F.max(F.struct("ms", "seq")).alias("_last"))
-            .select("key", "window_start", "rows",
-                    F.col("distinct_values").cast("bigint").alias("distinct_values"),
-                    F.col("_first.seq").alias("first_seq"), F.col("_last.seq").alias("last_seq")))
+    record = F.struct(to_millis(time_col).alias("ms"), "seq")
+    return window_panes(df, time_col, size_ms, {
+        "rows": F.count(F.lit(1)), "distinct_values": F.count_distinct("value"),
+        "first_seq": F.min(record)["seq"], "last_seq": F.max(record)["seq"]}, key)
 
 
 def release_panes(df: DataFrame, time_col: str, size_ms: int, key: str = "key",

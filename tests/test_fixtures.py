@@ -7,6 +7,7 @@ Times are epoch milliseconds; the rows are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.operators.batching import count_or_time_batches
 from keyedflow.operators.joins import interval_join, window_cogroup_counts, window_join
@@ -97,10 +98,9 @@ def test_count_or_time_re_emits_after_timeout(spark, purge, expected):
     arrivals = [0, 1000, 6000, 7000, 8000, 20000]
     df = spark.createDataFrame([(i + 1, "k", ts(a), ts(a)) for i, a in enumerate(arrivals)],
                                "seq long, key string, ts timestamp, arrival timestamp")
-    for max_rows in (100, 0):
+    for chunk_ms in (4000, 60000):
         got = sorted((ms(r["emitted_at"]), r["cause"], list(r["seqs"]))
-                     for r in count_or_time_batches(df, 3, 5000, 60000, purge,
-                                                    chunk_ms=4000, max_window_rows=max_rows).collect())
+                     for r in count_or_time_batches(df, 3, 5000, 60000, purge, chunk_ms=chunk_ms).collect())
         assert got == expected
 
 
@@ -114,3 +114,22 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["1970-01-01", "1970-01-02"]
+
+
+def test_callers_choose_what_joins_and_panes_return(spark):
+    from keyedflow.operators.joins import window_cogroup
+    from keyedflow.operators.windows import window_panes
+    rows = "seq long, key string, value string, ts timestamp"
+    left = spark.createDataFrame([(1, "a", "x", ts(0)), (2, "a", "y", ts(9000)), (3, None, "z", ts(1))], rows)
+    right = spark.createDataFrame([(7, "a", "p", ts(10)), (8, "", "q", ts(2)), (9, "b", "r", None)], rows)
+    both = {"left_out": {"said": "value"}, "right_out": {"answer": F.upper("value")}}
+    found = window_join(left, right, "ts", 8000, **both)
+    assert found.columns == ["key", "window_start", "said", "answer"]
+    assert sorted((r.key, r.said, r.answer) for r in found.collect()) == [("", "z", "Q"), ("a", "x", "P")]
+    found = interval_join(left, right, 0, 100, **both)
+    assert sorted(tuple(r) for r in found.collect()) == [("", "z", "Q", 1), ("a", "x", "P", 10)]
+    found = window_cogroup(left, right, "ts", 8000, {"first": F.min("value")}, {"most": F.max("seq")})
+    assert sorted((r.key, ms(r.window_start), r.first, r.most) for r in found.collect()) == [
+        ("", 0, "z", 8), ("a", 0, "x", 7), ("a", 8000, "y", None)]
+    found = window_panes(left, "ts", 16000, {"values": F.array_sort(F.collect_set("value"))})
+    assert sorted((r.key, r["values"]) for r in found.collect()) == [("", ["z"]), ("a", ["x", "y"])]

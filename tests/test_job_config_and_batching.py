@@ -72,20 +72,10 @@ def test_count_or_time_does_not_depend_on_chunking(spark, odd_dir, chunk_ms, pur
     from keyedflow.operators.batching import count_or_time_batches, count_or_time_sessions
     rows = _action_rows(odd_dir)
     actions = spark.read.parquet(f"{odd_dir}/action_records.parquet")
-    # max_window_rows=0 sends every window through the chunked fold.
     got = _emissions(count_or_time_batches(actions, 3, 21_600_000, 86_400_000, purge, event,
-                                           chunk_ms=chunk_ms, max_window_rows=0))
+                                           chunk_ms=chunk_ms))
     assert got == brute.count_or_time(rows, 3, 21_600_000, 86_400_000, purge, event)
     if not purge and not event:
         got = _emissions(count_or_time_sessions(actions, 3, 21_600_000, 86_400_000,
-                                                chunk_ms=chunk_ms, max_window_rows=0))
+                                                chunk_ms=chunk_ms))
         assert got == brute.count_or_time_sessions(rows, 3, 21_600_000, 86_400_000)
-
-
-def test_count_or_time_mixes_whole_and_chunked_windows(spark, odd_dir):
-    from keyedflow.operators.batching import count_or_time_batches
-    actions = spark.read.parquet(f"{odd_dir}/action_records.parquet")
-    # A threshold inside the range of window sizes: the hot key's windows
-    # are chunked, the rest are folded whole.
-    got = _emissions(count_or_time_batches(actions, chunk_ms=3_600_000, max_window_rows=50))
-    assert got == brute.count_or_time(_action_rows(odd_dir), 3, 21_600_000, 86_400_000, False, False)

@@ -28,6 +28,7 @@ CASES = [
     (joined.window_cogroup_counts_job, joined.WINDOW_COGROUP_COUNTS_SQL),
     (joined.exposures_without_action, joined.EXPOSURES_WITHOUT_ACTION_SQL),
     (joined.interval_join_exposure_action, joined.INTERVAL_JOIN_EXPOSURE_ACTION_SQL),
+    (joined.exposure_action_payloads, joined.EXPOSURE_ACTION_PAYLOADS_SQL),
     (joined.interval_join_exact_offset, joined.INTERVAL_JOIN_EXACT_OFFSET_SQL),
     (joined.latest_exposure_before_action, joined.LATEST_EXPOSURE_BEFORE_ACTION_SQL),
     (stateful.running_count_per_key, stateful.RUNNING_COUNT_PER_KEY_SQL),
