@@ -1,23 +1,25 @@
-"""Keyed state on streams: running counts, change detection and
-inactivity alerts, kept in Spark's state store across micro-batches and
-restarts.
+"""Keyed state on streams: a caller's own step over each key's records in
+order, with running counts, change detection, inactivity alerts and the latest
+exposure before each action as ready-made steps.
 
+State is kept in Spark's state store across micro-batches and restarts.
 Records of a key can arrive out of order across micro-batches.  Each key's
 state therefore buffers records until the watermark on the ordering time
 passes them, and folds them in (time, seq) order only then -- so every
 on-time record is folded exactly where a table fold would put it.  An
 event-time timeout wakes the key when the watermark passes its earliest
-buffered record (or, for inactivity, its silence deadline), also when the
-key receives no more rows.  The end-of-input marker of a bounded replay
-moves the watermark past everything, flushing all keys.
+buffered record or the step's own timer, also when the key receives no more
+rows.  The end-of-input marker of a bounded replay moves the watermark past
+everything, flushing all keys.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState
 
 from ..functions import key_or_empty, to_millis
@@ -26,80 +28,128 @@ from ..plans.common import output_folder
 from ..sources.tables import read_table_stream
 from .runner import InputEnd, ensure_folder, marker_stream, run_to_end, MARKER_SCHEMA
 
-STATE_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
-                "buf_value array<binary>, buf_raw array<string>, count long, has_last boolean, "
-                "last_ms long, last_seq long, last_value binary")
+BUFFER_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
+                 "buf_value array<binary>, buf_key array<string>, has_memory boolean")
 
-OUTPUTS = {
-    "running_count": "seq long, key string, arrival_ms long, running_count long",
-    "emit_on_change": "seq long, key string, value binary, arrival_ms long",
-    "inactivity": "key string, last_seq long, alert_at_ms long",
-    "latest_before": "action_seq long, key string, exposure_seq long, exposure_ms long",
-}
 
+class Record(NamedTuple):
+    """A record as a step sees it; ``side`` is the number of its input."""
+    ms: int
+    side: int
+    seq: int
+    value: bytes | None
+    key: str | None
 
-def _fold_fn(mode: str, timeout_ms: int):
-    out_cols = [c.split()[0] for c in OUTPUTS[mode].split(", ")]
+
+class KeyedStep(NamedTuple):
+    """What to do with each record of a key, in order.
+
+    ``on_record(record, memory)`` returns what to remember and a list of rows to
+    emit.  Memory is a tuple of the columns ``memory`` names, or None where there
+    is none, as before a key's first record.  With a timer, ``wake_ms(memory)``
+    says when it is due, and ``on_wake(key, memory)``, which returns the same as
+    ``on_record``, is called once a later record or the watermark passes that
+    time.  It should move the timer or clear the memory: one left due is called
+    again before each later record."""
+    output: str
+    memory: str
+    on_record: Callable[[Record, tuple | None], tuple[tuple | None, list[tuple]]]
+    wake_ms: Callable[[tuple], int] | None = None
+    on_wake: Callable[[str, tuple], tuple[tuple | None, list[tuple]]] | None = None
+
+
+def _count(record: Record, memory: tuple | None):
+    count = (memory[0] if memory else 0) + 1
+    return (count,), [(record.seq, record.key, record.ms, count)]
+
+
+RUNNING_COUNT = KeyedStep("seq long, key string, arrival_ms long, running_count long",
+                          "count long", _count)
+
+
+def _changed(record: Record, memory: tuple | None):
+    same = memory is not None and memory[0] == record.value
+    return (record.value,), [] if same else [(record.seq, record.key, record.value, record.ms)]
+
+
+EMIT_ON_CHANGE = KeyedStep("seq long, key string, value binary, arrival_ms long",
+                           "last_value binary", _changed)
+
+
+def _latest(record: Record, memory: tuple | None):
+    if record.side == 0:
+        return (record.seq, record.ms), []
+    return memory, [(record.seq, record.key, *(memory or (None, None)))]
+
+
+#: Remembers the first input's latest record and answers the second's with it.
+LATEST_BEFORE = KeyedStep("action_seq long, key string, exposure_seq long, exposure_ms long",
+                          "last_seq long, last_ms long", _latest)
+
+
+def inactivity(timeout_ms: int) -> KeyedStep:
+    """An alert once a key is silent for more than ``timeout_ms``."""
+    return KeyedStep("key string, last_seq long, alert_at_ms long", "last_seq long, alert_at_ms long",
+                     lambda record, memory: ((record.seq, record.ms + timeout_ms), []),
+                     lambda memory: memory[1],
+                     lambda key, memory: (None, [(key, *memory)]))
+
+
+def _fold_fn(step: KeyedStep):
+    out_cols = T.StructType.fromDDL(step.output).names
+    nothing = (None,) * len(T.StructType.fromDDL(step.memory))
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (k,) = key
+        buffer, memory, out = [], None, []
         if state.exists:
-            (b_ms, b_side, b_seq, b_val, b_raw, count, has_last, last_ms, last_seq,
-             last_value) = state.get
-            buf = list(zip(b_ms, b_side, b_seq, b_val, b_raw))
-        else:
-            buf, count, has_last, last_ms, last_seq, last_value = [], 0, False, None, None, None
+            *columns, has_memory = state.get[:6]
+            buffer = [Record(*r) for r in zip(*columns)]
+            memory = tuple(state.get[6:]) if has_memory else None
         if not state.hasTimedOut:
             for pdf in pdfs:
                 pdf = pdf[~pdf["_end"]]
-                buf.extend(zip(pdf["ms"].tolist(), pdf["side"].tolist(), pdf["seq"].tolist(),
-                               pdf["value"].tolist(), pdf["raw_key"].tolist()))
-        wm = state.getCurrentWatermarkMs()
-        buf.sort(key=lambda r: (r[0], r[1], r[2]))
-        ready = [r for r in buf if r[0] < wm]
-        buf = [r for r in buf if r[0] >= wm]
-        out = []
-        for ms, side, seq, value, raw in ready:
-            if mode == "latest_before":
-                if side == 0:
-                    has_last, last_ms, last_seq = True, ms, seq
-                else:
-                    out.append((seq, k, last_seq if has_last else None,
-                                last_ms if has_last else None))
-                continue
-            if mode == "running_count":
-                count += 1
-                out.append((seq, raw, ms, count))
-            elif mode == "emit_on_change":
-                if not has_last or value != last_value:
-                    out.append((seq, raw, value, ms))
-            elif has_last and ms - last_ms > timeout_ms:
-                out.append((k, last_seq, last_ms + timeout_ms))
-            has_last, last_ms, last_seq, last_value = True, ms, seq, value
-        if mode == "inactivity" and has_last and not buf and wm > last_ms + timeout_ms:
-            out.append((k, last_seq, last_ms + timeout_ms))
-            state.remove()
-        else:
-            state.update(([r[0] for r in buf], [r[1] for r in buf], [r[2] for r in buf],
-                          [r[3] for r in buf], [r[4] for r in buf], count, has_last, last_ms,
-                          last_seq, last_value))
-            wake = [r[0] for r in buf[:1]]
-            if mode == "inactivity" and has_last:
-                wake.append(last_ms + timeout_ms)
+                buffer.extend(map(Record, *(pdf[c].tolist() for c in ("ms", "side", "seq", "value", "raw_key"))))
+
+        def due() -> int | None:
+            return step.wake_ms(memory) if step.wake_ms and memory is not None else None
+
+        def wake_until(ms: int) -> None:
+            nonlocal memory
+            at, before = due(), None
+            while at is not None and at != before and at < ms:
+                memory, rows = step.on_wake(k, memory)
+                out.extend(rows)
+                at, before = due(), at
+
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort(key=lambda r: r[:3])
+        ready = [r for r in buffer if r.ms < watermark]
+        buffer = buffer[len(ready):]
+        for record in ready:
+            wake_until(record.ms)
+            memory, rows = step.on_record(record, memory)
+            out.extend(rows)
+        wake_until(watermark)
+        if buffer or memory is not None:
+            columns = [list(c) for c in zip(*buffer)] or [[] for _ in Record._fields]
+            state.update((*columns, memory is not None, *(nothing if memory is None else memory)))
+            wake = [r.ms for r in buffer[:1]] + [at for at in (due(),) if at is not None and at >= watermark]
             if wake:
-                state.setTimeoutTimestamp(max(min(wake), wm + 1) if wm > 0 else min(wake))
+                state.setTimeoutTimestamp(max(min(wake), watermark + 1))
+        elif state.exists:
+            state.remove()
         yield pd.DataFrame(out, columns=out_cols)
 
     return fn
 
 
-def ordered_keyed_fold(inputs: list[DataFrame], mode: str, time_col: str, delay_ms: int,
-                       timeout_ms: int = 0, control: DataFrame | None = None) -> DataFrame:
-    """Fold each key's records in (time, input, seq) order on a stream.
+def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str, delay_ms: int,
+                       control: DataFrame | None = None) -> DataFrame:
+    """Take each key's records through ``step`` in (time, input, seq) order on a
+    stream, and return the rows that it emits.
 
-    ``mode`` is ``running_count``, ``emit_on_change``, ``inactivity`` or
-    ``latest_before`` (records of the first input are remembered, those of
-    the second are answered with the latest one at or before them).  Each input
+    Null keys count as the empty key; rows without a time are ignored.  Each input
     has its own watermark and the slowest counts, so no input can make
     another's rows late.  ``control`` is an optional marker stream (see
     :func:`keyedflow.streaming.runner.marker_stream`) that ends all inputs.
@@ -112,23 +162,23 @@ def ordered_keyed_fold(inputs: list[DataFrame], mode: str, time_col: str, delay_
         if control is not None:
             rows = rows.unionByName(control.select(
                 "key", F.lit(None).cast("string").alias("raw_key"), F.lit(side).alias("side"),
-                F.lit(None).cast("long").alias("seq"),
+                F.lit(0).cast("long").alias("seq"),
                 F.lit(None).cast("binary").alias("value"), F.col("time").alias("t"), "_end"))
         return rows.withWatermark("t", f"{int(delay_ms)} milliseconds")
 
     rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
     return rows.groupBy("key").applyInPandasWithState(
-        _fold_fn(mode, timeout_ms), OUTPUTS[mode], STATE_SCHEMA, "append", "EventTimeTimeout")
+        _fold_fn(step), step.output, f"{BUFFER_SCHEMA}, {step.memory}", "append", "EventTimeTimeout")
 
 
-def _run_fold(spark: SparkSession, tables_dir: str, tables: list[str], prepare, mode: str, time_col: str,
-              delay_ms: int, timeout_ms: int, out_dir: str | None, max_files_per_trigger: int | None,
-              finish: bool) -> DataFrame:
-    root = output_folder(spark, out_dir, f"stream-{mode.replace('_', '-')}")
+def _run_fold(spark: SparkSession, tables_dir: str, tables: list[str], prepare, name: str,
+              step: KeyedStep, time_col: str, delay_ms: int, out_dir: str | None,
+              max_files_per_trigger: int | None, finish: bool) -> DataFrame:
+    root = output_folder(spark, out_dir, f"stream-{name}")
     ensure_folder(spark, f"{root}/control", MARKER_SCHEMA)
     end = InputEnd(spark, root, tables_dir, *tables)
     inputs = [prepare(read_table_stream(spark, tables_dir, t, max_files_per_trigger)) for t in tables]
-    folded = ordered_keyed_fold(inputs, mode, time_col, delay_ms, timeout_ms,
+    folded = ordered_keyed_fold(inputs, step, time_col, delay_ms,
                                 marker_stream(spark, f"{root}/control"))
 
     def start():
@@ -147,7 +197,7 @@ def streaming_running_count(spark: SparkSession, tables_dir: str, delay_ms: int
                             out_dir: str | None = None, max_files_per_trigger: int | None = None,
                             finish: bool = True) -> DataFrame:
     """Running record count per key in arrival order, on the action stream."""
-    out = _run_action_fold(spark, tables_dir, "running_count", "arrival", delay_ms, 0, out_dir,
+    out = _run_action_fold(spark, tables_dir, "running-count", RUNNING_COUNT, "arrival", delay_ms, out_dir,
                            max_files_per_trigger, finish)
     return out.select("seq", "key", F.timestamp_millis("arrival_ms").alias("arrival"), "running_count")
 
@@ -156,7 +206,7 @@ def streaming_emit_on_change(spark: SparkSession, tables_dir: str, delay_ms: int
                              out_dir: str | None = None, max_files_per_trigger: int | None = None,
                              finish: bool = True) -> DataFrame:
     """Action records whose payload differs from the key's previous one."""
-    out = _run_action_fold(spark, tables_dir, "emit_on_change", "arrival", delay_ms, 0, out_dir,
+    out = _run_action_fold(spark, tables_dir, "emit-on-change", EMIT_ON_CHANGE, "arrival", delay_ms, out_dir,
                            max_files_per_trigger, finish)
     return out.select("seq", "key", "value", F.timestamp_millis("arrival_ms").alias("arrival"))
 
@@ -165,7 +215,7 @@ def streaming_inactivity_alerts(spark: SparkSession, tables_dir: str, timeout_ms
                                 delay_ms: int = 600_000, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Inactivity alerts per key from event-time timers on the action stream."""
-    out = _run_action_fold(spark, tables_dir, "inactivity", "ts", delay_ms, timeout_ms, out_dir,
+    out = _run_action_fold(spark, tables_dir, "inactivity", inactivity(timeout_ms), "ts", delay_ms, out_dir,
                            max_files_per_trigger, finish)
     return out.select("key", "last_seq", F.timestamp_millis("alert_at_ms").alias("alert_at"))
 
@@ -184,6 +234,6 @@ def streaming_latest_exposure_before_action(spark: SparkSession, tables_dir: str
     """
     out = _run_fold(spark, tables_dir, ["exposure_records", "action_records"],
                     lambda rows: rows.where(F.col("key").isNotNull() & (F.col("key") != "")),
-                    "latest_before", "ts", delay_ms, 0, out_dir, max_files_per_trigger, finish)
+                    "latest-before", LATEST_BEFORE, "ts", delay_ms, out_dir, max_files_per_trigger, finish)
     return out.select("action_seq", "key", "exposure_seq",
                       F.timestamp_millis("exposure_ms").alias("exposure_ts"))

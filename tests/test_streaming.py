@@ -123,6 +123,41 @@ def test_keyed_state_stream_equals_batch_across_restart(spark, split_tables, nam
     assert spark_rows(got) == spark_rows(batch.select(*got.columns))
 
 
+def _pauses(record, memory):
+    """A caller's step: the pause before each record, and a reminder an hour
+    after a record with none since."""
+    since = None if memory is None else record.ms - memory[0]
+    return (record.ms, False), [("pause", record.seq, since)]
+
+
+def test_keyed_fold_takes_the_callers_step_and_timer(spark, split_tables):
+    from keyedflow.sources.tables import read_table_stream
+    from keyedflow.streaming import keyed_state, runner
+    hour, root = 3_600_000, tempfile.mkdtemp(prefix="kf-step-")
+    step = keyed_state.KeyedStep(
+        "kind string, seq long, ms long", "last_ms long, reminded boolean", _pauses,
+        lambda memory: memory[0] + hour,
+        lambda key, memory: ((memory[0], True), [] if memory[1] else [("reminder", None, memory[0])]))
+    runner.ensure_folder(spark, f"{root}/control", runner.MARKER_SCHEMA)
+    actions = read_table_stream(spark, split_tables, "action_records", 1)
+    folded = keyed_state.ordered_keyed_fold([actions], step, "ts", 30 * 86_400_000,
+                                            runner.marker_stream(spark, f"{root}/control"))
+    for ended in (False, True):
+        if ended:
+            runner.end_input(spark, f"{root}/control")
+        runner.run_available(folded.writeStream.format("parquet").option("path", f"{root}/sink")
+                             .option("checkpointLocation", f"{root}/checkpoint"))
+    rows = (spark.read.parquet(f"{split_tables}/action_records.parquet").where("ts IS NOT NULL")
+            .selectExpr("coalesce(key, '') AS k", "seq", "unix_millis(ts) AS ms"))
+    rows.createOrReplaceTempView("step_rows")
+    expected = spark.sql(f"""
+        WITH near AS (SELECT seq, ms, lag(ms) OVER w AS before, lead(ms) OVER w AS after
+                      FROM step_rows WINDOW w AS (PARTITION BY k ORDER BY ms, seq))
+        SELECT 'pause' AS kind, seq, ms - before AS ms FROM near
+        UNION ALL SELECT 'reminder', NULL, ms FROM near WHERE after IS NULL OR after - ms > {hour}""")
+    assert spark_rows(spark.read.parquet(f"{root}/sink")) == spark_rows(expected)
+
+
 def test_change_log_merge_follows_the_sequential_rule(spark):
     from keyedflow.streaming.jobs import merge_last_events
     schema = "key string, seq long, value binary, ts timestamp, updated_at timestamp"
