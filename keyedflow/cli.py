@@ -58,6 +58,7 @@ JOBS = {
         keyed_state.streaming_running_count, keyed_state.streaming_emit_on_change,
         keyed_state.streaming_inactivity_alerts,
         keyed_state.streaming_latest_exposure_before_action,
+        keyed_state.streaming_count_or_time_windows,
     ]
 }
 

@@ -95,6 +95,40 @@ def inactivity(timeout_ms: int) -> KeyedStep:
                      lambda key, memory: (None, [(key, *memory)]))
 
 
+def count_or_time(n: int, timeout_ms: int, window_ms: int, purge_on_timeout: bool = False) -> KeyedStep:
+    """Count-or-time emission in tumbling windows of the ordering time, by the
+    rules of :mod:`keyedflow.operators.batching`.
+
+    A key's windows follow each other, so it remembers one: its start, the
+    pending records, their count since the last emission and the deadline."""
+    never = (1 << 63) - 1
+
+    def on_record(record: Record, memory: tuple | None):
+        start = record.ms - record.ms % window_ms
+        _, seqs, count, deadline = memory or (start, [], 0, never)
+        seqs = [*seqs, record.seq]
+        if count + 1 >= n:
+            return None, [(record.key or "", start, record.ms, "count", seqs, len(seqs))]
+        return (start, seqs, count + 1, min(deadline, record.ms + timeout_ms)), []
+
+    def wake_ms(memory: tuple) -> int:
+        # A deadline comes before the records of its own millisecond.
+        return min(memory[3] - 1, memory[0] + window_ms - 1)
+
+    def on_wake(key: str, memory: tuple):
+        start, seqs, _, deadline = memory
+        close = start + window_ms - 1
+        if deadline > close:
+            return None, [(key, start, close, "window_end", seqs, len(seqs))]
+        return (None if purge_on_timeout else (start, seqs, 0, never),
+                [(key, start, deadline, "timeout", seqs, len(seqs))])
+
+    return KeyedStep("key string, window_start_ms long, emitted_at_ms long, cause string, "
+                     "seqs array<long>, size int",
+                     "window_start_ms long, seqs array<long>, count int, deadline_ms long",
+                     on_record, wake_ms, on_wake)
+
+
 def _fold_fn(step: KeyedStep):
     out_cols = T.StructType.fromDDL(step.output).names
     nothing = (None,) * len(T.StructType.fromDDL(step.memory))
@@ -164,7 +198,8 @@ def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str,
                 "key", F.lit(None).cast("string").alias("raw_key"), F.lit(side).alias("side"),
                 F.lit(0).cast("long").alias("seq"),
                 F.lit(None).cast("binary").alias("value"), F.col("time").alias("t"), "_end"))
-        return rows.withWatermark("t", f"{int(delay_ms)} milliseconds")
+        # Spark drops rows at the watermark itself; a row just delay_ms behind is on time.
+        return rows.withWatermark("t", f"{int(delay_ms) + 1} milliseconds")
 
     rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
     return rows.groupBy("key").applyInPandasWithState(
@@ -237,3 +272,18 @@ def streaming_latest_exposure_before_action(spark: SparkSession, tables_dir: str
                     "latest-before", LATEST_BEFORE, "ts", delay_ms, out_dir, max_files_per_trigger, finish)
     return out.select("action_seq", "key", "exposure_seq",
                       F.timestamp_millis("exposure_ms").alias("exposure_ts"))
+
+
+def streaming_count_or_time_windows(spark: SparkSession, tables_dir: str, n: int = 3,
+                                    timeout_ms: int = 21_600_000, window_ms: int = 86_400_000,
+                                    purge: bool = False, delay_ms: int = 43_200_000,
+                                    out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                                    finish: bool = True) -> DataFrame:
+    """Count-or-time emissions per key in arrival-time windows on the action
+    stream; with ``purge`` a timeout also empties the buffer.  Buffer, count and
+    deadline outlast restarts."""
+    out = _run_action_fold(spark, tables_dir, "count-or-time-windows",
+                           count_or_time(n, timeout_ms, window_ms, purge), "arrival", delay_ms, out_dir,
+                           max_files_per_trigger, finish)
+    return out.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
+                      F.timestamp_millis("emitted_at_ms").alias("emitted_at"), "cause", "seqs", "size")

@@ -123,6 +123,40 @@ def test_keyed_state_stream_equals_batch_across_restart(spark, split_tables, nam
     assert spark_rows(got) == spark_rows(batch.select(*got.columns))
 
 
+def test_count_or_time_step_equals_the_table_fold(spark):
+    """Many small cases, with ties, and deadlines on a window's last milliseconds."""
+    import random
+    from keyedflow.operators.batching import BatchState, close_batches, step_batches
+    from keyedflow.streaming.keyed_state import Record, count_or_time
+    dice = random.Random(5)
+    for case in range(400):
+        n, timeout, window, purge = dice.randint(1, 4), dice.randint(1, 12), 20, case % 2 == 1
+        times = sorted(dice.randint(0, 59) for _ in range(dice.randint(1, 15)))
+        step = count_or_time(n, timeout, window, purge)
+        got, memory = [], None
+
+        def wake_until(ms):
+            nonlocal memory
+            while memory is not None and step.wake_ms(memory) < ms:
+                memory, rows = step.on_wake("k", memory)
+                got.extend(rows)
+
+        for seq, ms in enumerate(times):
+            wake_until(ms)
+            memory, rows = step.on_record(Record(ms, 0, seq, None, "k"), memory)
+            got.extend(rows)
+        wake_until(1000)
+        expected = []
+        for start in (0, 20, 40):
+            inside = [(ms, seq) for seq, ms in enumerate(times) if start <= ms < start + window]
+            if inside:
+                state = BatchState()
+                found = step_batches(state, *zip(*inside), n, timeout, purge)
+                found += close_batches(state, start + window - 1, purge)
+                expected += [("k", start, at, cause, seqs, len(seqs)) for at, cause, seqs in found]
+        assert got == expected
+
+
 def _pauses(record, memory):
     """A caller's step: the pause before each record, and a reminder an hour
     after a record with none since."""
@@ -219,7 +253,8 @@ def _copy_files(source: str, target: str, counts: dict[str, range]) -> None:
 
 
 @pytest.mark.parametrize("name", ["event_counts_watermark", "session_counts_watermark", "running_count",
-                                  "latest_exposure_before_action", "route_window_merge"])
+                                  "latest_exposure_before_action", "count_or_time_windows",
+                                  "route_window_merge"])
 def test_stream_resumes_with_new_files_and_refuses_them_after_its_end(spark, split_tables, name):
     from keyedflow.plans import stateful
     from keyedflow.streaming import keyed_state
@@ -228,6 +263,7 @@ def test_stream_resumes_with_new_files_and_refuses_them_after_its_end(spark, spl
              "session_counts_watermark": windowed.session_event_counts,
              "running_count": stateful.running_count_per_key,
              "latest_exposure_before_action": joined.latest_exposure_before_action,
+             "count_or_time_windows": stateful.count_or_time_batches_job,
              "route_window_merge": flagship.route_window_merge}[name]
     tables, out = tempfile.mkdtemp(prefix="kf-tables-"), tempfile.mkdtemp(prefix="kf-resume-")
     options = {"delay_ms": 30 * 86_400_000, "out_dir": out}  # every row is on time
