@@ -44,6 +44,7 @@ JOBS = {
         stateful.inactivity_alerts_job, stateful.late_row_quarantine,
         stateful.count_or_time_batches_job, stateful.count_or_time_batches_purge,
         stateful.count_or_time_event_window, stateful.count_or_time_session_batches,
+        stateful.count_or_time_skewed_window,
         monitoring.approx_distinct_keys_per_hour, monitoring.approx_hot_keys_per_day,
         monitoring.approx_lateness_quantiles, monitoring.hot_key_share_per_hour,
         monitoring.consumer_lag, monitoring.daily_active_keys,

@@ -79,3 +79,19 @@ def test_count_or_time_does_not_depend_on_chunking(spark, odd_dir, chunk_ms, pur
         got = _emissions(count_or_time_sessions(actions, 3, 21_600_000, 86_400_000,
                                                 chunk_ms=chunk_ms))
         assert got == brute.count_or_time_sessions(rows, 3, 21_600_000, 86_400_000)
+
+
+def test_count_or_time_where_one_key_holds_most_rows(spark, sf0001):
+    records = spark.sql(f"""
+        SELECT coalesce(key, '') AS key, unix_millis(arrival) AS ms, arrival
+        FROM parquet.`{sf0001}/action_records.parquet`
+        UNION ALL SELECT '', unix_millis(timestamp), timestamp FROM parquet.`{sf0001}/bus_messages.parquet`""")
+    day, places, rows = 86_400_000, {}, []
+    for key, ms, _ in sorted(tuple(r) for r in records.collect()):
+        places[key, ms // day] = places.get((key, ms // day), 0) + 1
+        rows.append((key, places[key, ms // day], None, ms))
+    want = [(key, start, seqs[-1], cause, at, len(seqs)) for key, start, at, cause, seqs
+            in brute.count_or_time(rows, 3, 60_000, day, False, False)]
+    got = stateful.count_or_time_skewed_window(spark, sf0001).selectExpr(
+        "key", "unix_millis(window_start)", "last_position", "cause", "unix_millis(emitted_at)", "size")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
