@@ -95,16 +95,18 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     return Model(mean, scale, state[:-1].copy(), float(state[-1]))
 
 
-def _sample_features(rows: DataFrame, size: int) -> np.ndarray:
-    """Features of the ``size`` rows whose ids hash lowest."""
+def _sample_features(rows: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
+    """Features of the rows with the ``size`` of ``ids`` that hash lowest; at most
+    ``size`` rows, also where ids repeat.  Only ids are sorted and sent around."""
     def run(batches):
         for batch in batches:
             data = [features(t).tobytes() for t in as_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary())], ["features"])
 
-    chosen = rows.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(size)
-    texts = rows.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    found = texts.mapInArrow(run, "features binary").toArrow().column("features").to_pylist()
+    chosen = ids.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(size)
+    texts = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("text")
+    found = sorted(texts.mapInArrow(run, "features binary").limit(size).toArrow()
+                   .column("features").to_pylist())
     return np.array([np.frombuffer(b, np.float32) for b in found], np.float32).reshape(-1, FEATURES)
 
 
@@ -123,9 +125,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 4000,
     prior = marks.agg(F.avg("label")).first()[0]
     if not prior:
         return None
-    good = rows.join(marks.filter("label = 1"), "doc_id", "left_semi")
-    return fit_non_negative(_sample_features(good, positives), _sample_features(rows, unlabelled),
-                            float(prior))
+    return fit_non_negative(_sample_features(rows, marks.filter("label = 1"), positives),
+                            _sample_features(rows, rows.select("doc_id"), unlabelled), float(prior))
 
 
 def score_quality(docs: DataFrame, model: Model | None, id_col: str = "doc_id",
