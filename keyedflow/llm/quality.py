@@ -96,8 +96,8 @@ def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float
 
 
 def _sample_features(rows: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
-    """Features of the rows with the ``size`` of ``ids`` that hash lowest; at most
-    ``size`` rows, also where ids repeat.  Only ids are sorted and sent around."""
+    """Features of the rows with the ``size`` of ``ids`` that hash lowest.
+    Only ids are sorted and sent around."""
     def run(batches):
         for batch in batches:
             data = [features(t).tobytes() for t in as_bytes(batch.column("text"))]
@@ -105,8 +105,7 @@ def _sample_features(rows: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
 
     chosen = ids.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(size)
     texts = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("text")
-    found = sorted(texts.mapInArrow(run, "features binary").limit(size).toArrow()
-                   .column("features").to_pylist())
+    found = texts.mapInArrow(run, "features binary").toArrow().column("features").to_pylist()
     return np.array([np.frombuffer(b, np.float32) for b in found], np.float32).reshape(-1, FEATURES)
 
 
