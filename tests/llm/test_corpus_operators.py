@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -58,6 +59,32 @@ def test_repeats_match_a_plain_scan(spark, rows, docs, nothing, chunk_bytes, mon
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("chunk_bytes", [1 << 24, 50])
+def test_passages_whose_hashes_are_nearly_equal_stay(spark, chunk_bytes, monkeypatch):
+    """The hashes of these two made-up texts agree in their upper 40 bits, and
+    the texts share their anchor."""
+    monkeypatch.setattr(repeats, "BYTES_PER_CHUNK", chunk_bytes)
+    texts = ["the river runs past the old mill and on to02868164",
+             "the river runs past the old mill and on to03316074"]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()} == dict(enumerate(texts))
+
+
+def test_equal_keys_with_other_bytes_are_not_known():
+    text = np.frombuffer(b"one passage, another one", np.uint8)
+    row = lambda chunk, start: {"chunk": chunk, "keys": np.array([7], np.uint64).tobytes(), "suffixes": pa.compress(
+        repeats.suffixes(text, np.array([start]), np.array([3]), 6).tobytes(), "zstd", asbytes=True)}
+    found = repeats.merge_batches(pa.Table.from_pylist([row(2, 21), row(0, 0), row(1, 4)]), 6)
+    assert [len(k) for k in found.column("known").to_pylist()] == [0, 0, 8]
+
+
+def test_suffixes_are_found_by_common_prefix():
+    text = np.frombuffer(b"abcabd\0\0abc", np.uint8)
+    level = np.sort(repeats.suffixes(text, np.array([0, 3, 8]), np.array([5, 4, 3]), 6))
+    asked = repeats.suffixes(text, np.array([0, 0, 3, 3, 3, 1]), np.array([3, 6, 3, 4, 5, 2]), 6)
+    assert repeats.begins_in(asked, level).tolist() == [True, False, True, True, False, False]
+
+
 def test_near_duplicates_link_all_close_prints(spark, rows, docs, nothing):
     found = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).collect()}
     prints = {}
@@ -156,7 +183,6 @@ def test_fingerprints_agree_on_equal_parts(spark, docs, rows, nothing):
     assert phrases.likeness(empty, empty) == 1
     assert (phrases.fingerprints([b"x", text])[1] == whole).all()
 
-    import pyarrow as pa
     pairs = lambda rows_: pa.RecordBatch.from_pydict({
         "doc_id": [r[0] for r in rows_], "text": [r[1] for r in rows_], "after": [r[2] for r in rows_]})
     found = {r.doc_id: (r.text, r.after) for r in ordered.map_with_next(
