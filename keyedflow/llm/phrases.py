@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 
 BINS = 64
-EMPTY = 0xFFFF
+EMPTY = 0xFFFFFFFF
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,7 +64,7 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
     """One row of ``BINS`` values for each text: the smallest in each bin, or
     ``EMPTY``.  A text's top phrase always counts, so only an empty text has
     no phrase."""
-    out = np.full(len(texts) * BINS, EMPTY, np.uint16)
+    out = np.full(len(texts) * BINS, EMPTY, np.uint32)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     symbols = _mixed(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1))
     level = 0
@@ -74,9 +74,9 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
         done = size[owner] == 1
         counts = slice(None) if level else done
         names = symbols[counts]
-        values = np.minimum((names >> np.uint64(6)) & np.uint64(0xFFFF), np.uint64(EMPTY - 1))
+        values = np.minimum((names >> np.uint64(6)) & np.uint64(EMPTY), np.uint64(EMPTY - 1))
         np.minimum.at(out, owner[counts] * BINS + (names & np.uint64(BINS - 1)).astype(np.int64),
-                      values.astype(np.uint16))
+                      values.astype(np.uint32))
         symbols, owner = symbols[~done], owner[~done]
         level += 1
     return out.reshape(len(texts), BINS)
@@ -89,4 +89,4 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_text(print_: np.ndarray) -> str:
-    return print_.astype(">u2").tobytes().hex()
+    return print_.astype(">u4").tobytes().hex()

@@ -192,6 +192,12 @@ def test_fingerprints_agree_on_equal_parts(spark, docs, rows, nothing):
     assert ordered.map_with_next(nothing, pairs, "doc_id long, text string, after string").count() == 0
 
 
+def test_fingerprints_of_long_unrelated_texts_differ():
+    random_ = np.random.default_rng(8)
+    a, b = phrases.fingerprints([random_.integers(0, 256, 8_000_000, np.uint8).tobytes() for _ in range(2)])
+    assert phrases.likeness(a, b) < 0.02
+
+
 def test_nearest_vectors_find_the_true_ones(spark):
     random_ = np.random.default_rng(2)
     data = random_.standard_normal((600, 16))
