@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,19 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b or b"" for b in column.cast(pa.binary()).to_pylist()]
 
 
+def by_size(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``size`` bytes; a longer text comes alone."""
+    part, held = [], 0
+    for text in texts:
+        if part and held + len(text) > size:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += len(text)
+    if part:
+        yield part
+
+
 def folded_words(text: bytes) -> list[bytes]:
     """Words of a text with A-Z lower-cased; ``bytes`` methods treat exactly
     the ASCII letters and the six ASCII white-space characters."""

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import bpe, idfiles, language, mixing, nearest, ordered, phrases, ppm, quality, repeats, simhash
+from keyedflow.llm import (bpe, decontamination, idfiles, language, mixing, nearest, ordered, phrases, ppm,
+                           quality, repeats, simhash)
 from keyedflow.llm.common import remainder_is
 from keyedflow.session import work_folder
 
@@ -126,3 +127,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                     F.size("spans").cast("long").alias("n_spans"),
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in phrases of ten words of the
+    ``benchmark`` items, and which items these are."""
+    found = decontamination.find_test_phrases(documents(spark, tables_dir).select("doc_id", "text"),
+                                              spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return (found.withColumn("n_hit", n_hit)
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))

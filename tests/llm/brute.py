@@ -1,6 +1,7 @@
 """Plain versions of the corpus operators, for small tables."""
 
 import hashlib
+import re
 
 
 def without_repeats(docs: list[tuple[int, str | None]], length: int = 50) -> dict:
@@ -21,3 +22,43 @@ def without_repeats(docs: list[tuple[int, str | None]], length: int = 50) -> dic
         rest = bytes(c for c, g in zip(text, gone) if not g)
         out[i] = (len(text), sum(gone), runs, hashlib.sha256(rest).hexdigest())
     return out
+
+
+def periodic_runs(words: list, least: int = 6, times: int = 4) -> list[tuple[int, int, int]]:
+    """(start, length, period) of each run, trying every period at every place."""
+    out = []
+    for period in range(1, len(words) // times + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            run = words[start:end + period]
+            if end > start and len(run) >= max(least, times * period) and not any(
+                    run[shorter:] == run[:-shorter] for shorter in range(1, period)):
+                out.append((start, len(run), period))
+            start = end + 1
+    return sorted(out, key=lambda r: (r[0], r[2]))
+
+
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def test_phrase_hits(text: str | None, items: list[tuple], length: int = 10) -> tuple[list[bool], set]:
+    """Which words of a text lie in a phrase of a test item, and the items found."""
+    words, found = plain_words(text), set()
+    hit = [False] * len(words)
+    for item, item_text in items:
+        test = plain_words(item_text)
+        for at in range(max(min(len(test), 1), len(test) - length + 1)):
+            phrase = test[at:at + length]
+            for start in range(len(words) - len(phrase) + 1):
+                if words[start:start + len(phrase)] == phrase:
+                    hit[start:start + len(phrase)] = [True] * len(phrase)
+                    found.add(str(item))
+    return hit, found
+
+
+test_phrase_hits.__test__ = False
