@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import (bpe, decontamination, idfiles, language, mixing, nearest, ordered, phrases, ppm,
+from keyedflow.llm import (bpe, collocations, decontamination, idfiles, language, mixing, nearest, ordered, phrases, ppm,
                            quality, repeats, simhash)
 from keyedflow.llm.common import remainder_is
 from keyedflow.session import work_folder
@@ -139,3 +139,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.find_collocations(documents(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 
 def without_repeats(docs: list[tuple[int, str | None]], length: int = 50) -> dict:
@@ -62,3 +63,27 @@ def test_phrase_hits(text: str | None, items: list[tuple], length: int = 10) ->
 
 
 test_phrase_hits.__test__ = False
+
+
+def collocations(rows: list[tuple], longest: int, least: int, best: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) from counts of all phrases of all texts."""
+    seen, total = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\x0a-\x0d]", lowered):
+            words = re.findall("[^ \t]+", piece)
+            total[lang] += len(words)
+            seen.update((lang, tuple(words[i:i + k])) for k in range(1, longest + 1) for i in range(len(words) - k + 1))
+    frequent = {key: a for key, a in seen.items() if a >= least and len(key[1]) > 1}
+    inside = {(lang, phrase[i:j]) for (lang, phrase), a in frequent.items() for i in range(len(phrase))
+              for j in range(i + 2, len(phrase) + 1) if j - i < len(phrase) and a >= seen[lang, phrase[i:j]]}
+    found = {}
+    for (lang, phrase), a in frequent.items():
+        if (lang, phrase) not in inside:
+            score, k = min((1000 * a * total[lang] // (seen[lang, phrase[:k]] * seen[lang, phrase[k:]]), k)
+                           for k in range(1, len(phrase)))
+            found.setdefault(lang, []).append((-score, -a, " ".join(phrase).encode(),
+                                               seen[lang, phrase[:k]], seen[lang, phrase[k:]]))
+    return [(lang, rank + 1, phrase.decode(), -a, left, right, total[lang], -score) for lang, rows in found.items()
+            for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:best])]
