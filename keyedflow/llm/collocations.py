@@ -19,13 +19,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.session import materialize
 
-BYTES_PER_CHUNK = 16 << 20
+BYTES_PER_CHUNK = 12 << 20
 #: Phrases that a trie holds before it gives subtrees away.
 PHRASES_HELD = 1_000_000
 #: Phrases of one first word that share a hash table.
@@ -132,15 +133,34 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk()
 
 
+def number_frequent(words: pa.Table, least: int, parts: int) -> pa.Table:
+    """The words of one partition that occur ``least`` times or more, with corpus-wide
+    numbers, and a row for each chunk and language with those that it has."""
+    totals = words.group_by(["lang", "word"], use_threads=False).aggregate([("counts", "sum")]) \
+        .rename_columns(["lang", "word", "f"])
+    totals = totals.filter(pc.greater_equal(totals["f"], least))
+    part = words.column("part")[0].as_py()
+    # The cast raises if a number needs more than the four bytes it has in a phrase.
+    number = pa.array(np.arange(totals.num_rows) * parts + part + 1).cast(pa.uint32()).cast(pa.int64())
+    totals = totals.append_column("number", number)
+    held = words.join(totals, ["lang", "word"], join_type="inner", use_threads=False) \
+        .group_by(["chunk", "lang"], use_threads=False).aggregate([("place", "list"), ("number", "list")]) \
+        .rename_columns(["chunk", "lang", "places", "numbers"])
+    columns = ["lang", "word", "f", "number", "chunk", "places", "numbers"]
+    return pa.concat_tables([totals, held], promote_options="default").select(columns)
+
+
 def _joined_chunk(chunk: pa.Table, known: pa.Table) -> pa.Table:
     """A chunk's text in corpus-wide numbers of frequent words; 0 stands for all others."""
-    numbers = {r["lang"]: r["known"] for r in known.to_pylist()}
+    numbers = defaultdict(list)
+    for row in known.to_pylist():
+        numbers[row["lang"]].append((row["places"], row["numbers"]))
     texts = []
     for row in chunk.to_pylist():
         codes = _unpacked(row["codes"], row["size"], np.int32)
         lookup = np.zeros(int(codes.max(initial=0)) + 1, np.uint32)
-        for pair in numbers.get(row["lang"], ()):
-            lookup[pair["place"]] = pair["number"]
+        for places, found in numbers[row["lang"]]:
+            lookup[places] = found
         texts += [lookup[codes], np.zeros(1, np.uint32)]
     text = np.concatenate(texts)
     alone = (np.append(0, text[:-1]) == 0) & (np.append(text[1:], 0) == 0)
@@ -259,20 +279,17 @@ def find_collocations(docs: DataFrame, longest: int = 5, least: int = 100, best:
     chunks = materialize(rows.mapInArrow(
         number_words, "chunk long, lang string, size long, codes binary, words array<string>, counts array<long>"),
         "phrase-chunks")
-    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")) \
-        .select("chunk", "lang", (F.col("place") + 1).alias("place"), F.col("w.words").alias("word"), "w.counts")
     totals = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    # Row ids are dense within a partition, so numbers stay small whatever the partitions' number.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_id = F.monotonically_increasing_id()
-    frequent = materialize(
-        words.groupBy("lang", "word").agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
-        .repartition(tasks, "word").withColumn("id", row_id)
-        .select("lang", "word", "f", ((F.col("id") % (1 << 33)) * tasks + F.shiftright("id", 33) + 1).alias("number")),
-        "phrase-words").withColumn("phrase", F.unhex(F.lpad(F.hex("number"), 8, "0")))
-    known = (words.join(frequent.select("lang", "word", "number"), ["lang", "word"])
-             .groupBy("chunk", "lang").agg(F.collect_list(F.struct("place", "number")).alias("known"))
-             .toDF("in_chunk", "lang", "known"))
+    parts = max(1, chunks.count())
+    words = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")) \
+        .select("chunk", "lang", (F.col("place") + 1).alias("place"), F.col("w.words").alias("word"), "w.counts") \
+        .withColumn("part", F.pmod(F.xxhash64("lang", "word"), F.lit(parts)))
+    numbers = materialize(words.groupBy("part").applyInArrow(
+        lambda rows: number_frequent(rows, least, parts),
+        "lang string, word string, f long, number long, chunk long, places array<int>, numbers array<long>"), "phrase-words")
+    frequent = numbers.where("word IS NOT NULL").select(
+        "lang", "word", "f", F.unhex(F.lpad(F.hex("number"), 8, "0")).alias("phrase"))
+    known = numbers.where("chunk IS NOT NULL").select(F.col("chunk").alias("in_chunk"), "lang", "places", "numbers")
     numbered = materialize(chunks.select("chunk", "lang", "size", "codes").groupBy("chunk")
                            .cogroup(known.groupBy("in_chunk"))
                            .applyInArrow(_joined_chunk, "chunk long, size long, codes binary"), "phrase-texts")
