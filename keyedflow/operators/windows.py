@@ -9,6 +9,9 @@ window over a key's cells -- never over a key's raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import floor_to, from_millis, key_or_empty, to_millis
@@ -167,6 +170,19 @@ def window_panes(df: DataFrame, time_col: str, size_ms: int, outputs: dict[str,
             .agg(*(c.alias(name) for name, c in outputs.items())))
 
 
+def process_panes(df: DataFrame, pane: list[str], order: list[str], function, schema: str) -> DataFrame:
+    """Hand the rows of each pane (equal values in the columns ``pane``) to the caller's
+    function, in ascending order of the columns ``order``.
+
+    The function takes an iterator of Arrow batches and gives one; a pane is never held
+    whole.  Panes are sorted where they were shuffled to, with spilling to disk."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+
+    return (df.repartition(*pane).sortWithinPartitions(*pane, *order)
+            .groupBy(*pane).applyInArrow(run, schema))
+
+
 def pane_summary(df: DataFrame, time_col: str, size_ms: int, key: str = "key") -> DataFrame:
     """Summary of each key's tumbling window pane.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import materialize
+from ..sources.schemas import TABLE_SCHEMAS
 from ..sources.tables import read_table
 
 #: Window kind names a step may declare, compared without regard to case.
@@ -65,25 +66,15 @@ def _max_steps(steps: DataFrame) -> int:
     return int(row[0] or 1)
 
 
-def job_problems(steps: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Every problem of every job: ``job_id, step_id, problem, detail``.
-
-    ``max_steps`` (the largest job's step count) is computed when not given.
-    """
+def setting_problems(steps: DataFrame) -> DataFrame:
+    """Every problem of single steps and links: ``job_id, step_id, problem, detail``."""
     declared = steps.select("job_id", "step_id").distinct()
     dup = (steps.groupBy("job_id", "step_id").agg(F.count(F.lit(1)).alias("n"))
            .where("n > 1").select("job_id", "step_id", F.lit("duplicate_step_id").alias("problem"),
                                   F.lit(None).cast("string").alias("detail")))
-    edges = job_edges(steps)
-    unknown = (edges.join(declared.withColumnRenamed("step_id", "dst"), ["job_id", "dst"], "left_anti")
+    unknown = (job_edges(steps).join(declared.withColumnRenamed("step_id", "dst"), ["job_id", "dst"], "left_anti")
                .select("job_id", F.col("src").alias("step_id"),
                        F.lit("unknown_child").alias("problem"), F.col("dst").alias("detail")))
-    looped = on_cycles_or_between(edges)
-    reach = looped if looped.isEmpty() else reachability(
-        looped, max_steps if max_steps is not None else _max_steps(steps))
-    cycle = (reach.where(F.col("src") == F.col("dst"))
-             .select("job_id", F.col("src").alias("step_id"), F.lit("cycle").alias("problem"),
-                     F.lit(None).cast("string").alias("detail")))
     bad_par = steps.where(F.col("parallelism") < 1).select(
         "job_id", "step_id", F.lit("bad_parallelism").alias("problem"),
         F.lit(None).cast("string").alias("detail"))
@@ -95,22 +86,57 @@ def job_problems(steps: DataFrame, max_steps: int | None = None) -> DataFrame:
                            & ~F.lower("window_type").isin(KNOWN_WINDOW_TYPES)).select(
         "job_id", "step_id", F.lit("unknown_window_type").alias("problem"),
         F.col("window_type").alias("detail"))
-    return (dup.unionByName(unknown).unionByName(cycle).unionByName(bad_par)
+    return (dup.unionByName(unknown).unionByName(bad_par)
             .unionByName(no_size).unionByName(bad_type).distinct())
 
 
+def job_problems(steps: DataFrame, max_steps: int | None = None) -> DataFrame:
+    """Every problem of every job: those of its settings, and its steps on a cycle.
+
+    ``max_steps`` (the largest job's step count) is computed when not given.
+    """
+    looped = on_cycles_or_between(job_edges(steps))
+    reach = looped if looped.isEmpty() else reachability(
+        looped, max_steps if max_steps is not None else _max_steps(steps))
+    cycle = (reach.where(F.col("src") == F.col("dst"))
+             .select("job_id", F.col("src").alias("step_id"), F.lit("cycle").alias("problem"),
+                     F.lit(None).cast("string").alias("detail"))).distinct()
+    return setting_problems(steps).unionByName(cycle)
+
+
 def job_config_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems of all configured jobs; a job with no rows is sound."""
     return job_problems(read_table(spark, tables_dir, "job_steps"))
 
 
+def steps_on_cycles(children: dict[str, set[str]]) -> list[str]:
+    """The steps of one job that can be reached from themselves."""
+    found = []
+    for step in children:
+        seen, ahead = set(), [step]
+        while ahead:
+            for child in children.get(ahead.pop(), set()) - seen:
+                seen.add(child)
+                ahead.append(child)
+        if step in seen:
+            found.append(step)
+    return found
+
+
 def require_sound_job(spark: SparkSession, tables_dir: str, job_id: str) -> None:
-    """Refuse to run ``job_id`` when its configuration has any problem."""
-    steps = read_table(spark, tables_dir, "job_steps").where(F.col("job_id") == job_id)
-    problems = job_problems(steps).orderBy("step_id", "problem", "detail").collect()
+    """Refuse to run ``job_id`` when its configuration has any problem.
+
+    The few steps of this one job are read once; its links are followed here."""
+    steps = spark.createDataFrame(read_table(spark, tables_dir, "job_steps").where(F.col("job_id") == job_id).collect(),
+                                  TABLE_SCHEMAS["job_steps"])
+    children: dict[str, set[str]] = {}
+    for step, child in steps.select("step_id", F.explode("child_ids")).collect():
+        children.setdefault(step, set()).add(child)
+    problems = [(r["step_id"], r["problem"], r["detail"]) for r in setting_problems(steps).collect()]
+    problems += [(step, "cycle", None) for step in steps_on_cycles(children)]
     if problems:
-        listed = "; ".join(f"{r['step_id']}: {r['problem']}" + (f" ({r['detail']})" if r["detail"] else "")
-                           for r in problems)
+        listed = "; ".join(f"{step}: {problem}" + (f" ({detail})" if detail else "")
+                           for step, problem, detail in sorted(problems, key=lambda p: [x or "" for x in p]))
         raise ValueError(f"job {job_id} is not sound: {listed}")
 
 

@@ -5,25 +5,27 @@ Stored copies of a record (equal ``seq``) count once in all reports on records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+import logging
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import floor_to, key_or_empty, to_millis
-from ..functions.payloads import json_string_field, payload_items
+from ..functions.payloads import json_string_field, json_whole_number_field, payload_items
 from ..operators.records import union_all
-from ..sources.tables import read_table
+from ..operators.windows import process_panes
+from ..sources.bus import SUBSCRIPTION_SETTINGS, read_bus
+from ..sources.tables import read_table, table_path
 from .job_config import job_problems
 
+log = logging.getLogger(__name__)
+
 
 def _records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name).dropDuplicates(["seq"])
 
 
-def _dwell(value: str) -> Column:
-    """The whole number in the payload's field ``dwell_ms``, else null."""
-    found = F.variant_get(F.try_parse_json(F.col(value).cast("string")), "$.dwell_ms", "variant")
-    return F.when(F.schema_of_variant(found) == "BIGINT", F.try_variant_get(found, "$", "long"))
-
-
 def item_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each feed item was shown and clicked per UTC day, by how many users."""
     day = F.to_date("ts").alias("day")
@@ -43,7 +45,7 @@ def user_profiles(spark: SparkSession, tables_dir: str, recent: int = 10) -> Dat
     """Activity counts, dwell time and the last items of each user."""
     rows = (_records(spark, tables_dir, "action_records").where("key <> ''")
             .select("key", "ts", "seq", json_string_field("value", "act").alias("act"),
-                    json_string_field("value", "doc").alias("doc"), _dwell("value").alias("dwell")))
+                    json_string_field("value", "doc").alias("doc"), json_whole_number_field("value", "dwell_ms").alias("dwell")))
     totals = rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("actions"), F.count(F.when(F.col("act") == "click", 1)).alias("clicks"),
         F.coalesce(F.sum("dwell"), F.lit(0)).alias("dwell_ms"),
@@ -122,14 +124,52 @@ def exposure_response_report(spark: SparkSession, tables_dir: str, within_ms: in
 
 
 def configured_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of every bus source that sound jobs declare, as records of that
-    source; jobs with faulty settings are not started (``job_problems`` lists why)."""
+    """Messages of every bus source that sound jobs declare, as records of that source.
+
+    Each source is a consumer of its own, with its topics and its other settings.  Jobs
+    with faulty settings are not started; their problems are logged as warnings."""
     steps = read_table(spark, tables_dir, "job_steps")
-    named = F.filter("properties", lambda p: p["name"] == "topics")
-    sources = (steps.where(F.lower("source_type") == "kafka")
-               .join(job_problems(steps).select("job_id").distinct(), "job_id", "left_anti")
-               .select("job_id", "step_id", F.try_element_at(named, F.lit(-1))["value"].alias("topics"))
-               .select("job_id", "step_id", F.explode(F.split("topics", ",", -1)).alias("topic")).distinct())
-    return (read_table(spark, tables_dir, "bus_messages").join(sources, "topic")
-            .select("job_id", "step_id", F.lit("").alias("key"), "value", F.col("timestamp").alias("ts"),
-                    "topic", "partition", "offset"))
+    refused = set()
+    for p in job_problems(steps).orderBy("job_id", "step_id", "problem").collect():
+        refused.add(p["job_id"])
+        log.warning("job %s is not started: step %s: %s %s", p["job_id"], p["step_id"], p["problem"], p["detail"] or "")
+    record = [F.lit("").alias("key"), "value", F.col("timestamp").alias("ts"), "topic", "partition", "offset"]
+    found = [read_bus(spark, "", table_path(tables_dir, "bus_messages")).select(
+        F.lit("").alias("job_id"), F.lit("").alias("step_id"), *record).limit(0)]
+    for source in steps.where(F.lower("source_type") == "kafka").collect():
+        settings = {p["name"]: p["value"] for p in source["properties"] or [] if p is not None}
+        if source["job_id"] not in refused and settings.get("topics") is not None:
+            consumer = {name: value for name, value in settings.items() if name not in SUBSCRIPTION_SETTINGS}
+            found.append(read_bus(spark, settings["topics"], table_path(tables_dir, "bus_messages"), consumer).select(
+                F.lit(source["job_id"]).alias("job_id"), F.lit(source["step_id"]).alias("step_id"), *record))
+    return union_all(*found)
+
+
+def valid_clicks(pause_ms: int):
+    """A pane function: how many clicks there are, and how many come ``pause_ms`` or more after the
+    latest valid one before them.  The first is valid."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clicks, valid, last = 0, 0, None
+        for batch in batches:
+            pane = batch.select(["key", "day"]).slice(0, 1)
+            clicks += batch.num_rows
+            for us in batch.column("us").to_pylist():
+                if last is None or us - last >= 1000 * pause_ms:
+                    valid, last = valid + 1, us
+        if clicks:
+            yield pa.RecordBatch.from_arrays(
+                [*pane.columns, pa.array([clicks]), pa.array([valid]), pa.array([last])],
+                ["key", "day", "clicks", "valid_clicks", "last_us"])
+
+    return count
+
+
+def valid_click_counts(spark: SparkSession, tables_dir: str, pause_ms: int = 600_000, pane_function=None) -> DataFrame:
+    """Clicks per key and UTC day, and those that are valid because they do not follow a valid
+    one too soon.  ``pane_function`` may replace :func:`valid_clicks`."""
+    clicks = (_records(spark, tables_dir, "action_records").where("ts IS NOT NULL")
+              .where(json_string_field("value", "act") == "click")
+              .select(key_or_empty("key").alias("key"), F.to_date("ts").alias("day"), F.unix_micros("ts").alias("us")))
+    return (process_panes(clicks, ["key", "day"], ["us"], pane_function or valid_clicks(pause_ms),
+                          "key string, day date, clicks long, valid_clicks long, last_us long")
+            .select("key", "day", "clicks", "valid_clicks", F.timestamp_micros("last_us").alias("last_valid_at")))

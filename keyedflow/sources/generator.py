@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .tables import read_table
+
 #: The alphabet of generated keys and payloads: digits, then capital letters.
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WIDTH = 10
@@ -30,3 +32,9 @@ def synthetic_records(spark: SparkSession, n: int, seed: int = 0,
     ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
     return ids.select(F.col("id").alias("seq"), _token(F.col("id"), seed, 0).alias("key"),
                       _token(F.col("id"), seed, 1).cast("binary").alias("value"))
+
+
+def records_for_load_test(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """As many generated records (key and value) as ``action_records`` has rows."""
+    n = read_table(spark, tables_dir, "action_records").count()
+    return synthetic_records(spark, n, seed).select("key", "value")

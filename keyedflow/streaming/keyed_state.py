@@ -129,6 +129,37 @@ def count_or_time(n: int, timeout_ms: int, window_ms: int, purge_on_timeout: boo
                      on_record, wake_ms, on_wake)
 
 
+def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
+    """Count-or-time emission in sessions of the ordering time, which end after
+    ``gap_ms`` without a record.
+
+    A record that joins a session adds to its count and sets the deadline anew."""
+    never = (1 << 63) - 1
+
+    def on_record(record: Record, memory: tuple | None):
+        start, _, seqs, count, _ = memory or (record.ms, record.ms, [], 0, never)
+        seqs = [*seqs, record.seq]
+        if count + 1 >= n:
+            return ((start, record.ms, [], 0, never),
+                    [(record.key or "", start, record.ms, "count", seqs, len(seqs))])
+        return (start, record.ms, seqs, count + 1, record.ms + timeout_ms), []
+
+    def wake_ms(memory: tuple) -> int:
+        # A deadline comes before the records of its own millisecond.
+        return min(memory[4] - 1, memory[1] + gap_ms - 1)
+
+    def on_wake(key: str, memory: tuple):
+        start, last, seqs, _, deadline = memory
+        close = last + gap_ms - 1
+        if deadline > close:
+            return None, [(key, start, close, "window_end", seqs, len(seqs))] if seqs else []
+        return (start, last, seqs, 0, never), [(key, start, deadline, "timeout", seqs, len(seqs))]
+
+    return KeyedStep("key string, session_start_ms long, emitted_at_ms long, cause string, seqs array<long>, size int",
+                     "session_start_ms long, last_ms long, seqs array<long>, count int, deadline_ms long",
+                     on_record, wake_ms, on_wake)
+
+
 def _fold_fn(step: KeyedStep):
     out_cols = T.StructType.fromDDL(step.output).names
     nothing = (None,) * len(T.StructType.fromDDL(step.memory))
@@ -287,3 +318,14 @@ def streaming_count_or_time_windows(spark: SparkSession, tables_dir: str, n: int
                            max_files_per_trigger, finish)
     return out.select("key", F.timestamp_millis("window_start_ms").alias("window_start"),
                       F.timestamp_millis("emitted_at_ms").alias("emitted_at"), "cause", "seqs", "size")
+
+
+def streaming_count_or_time_sessions(spark: SparkSession, tables_dir: str, n: int = 3, timeout_ms: int = 600_000,
+                                     gap_ms: int = 1_800_000, delay_ms: int = 43_200_000, out_dir: str | None = None,
+                                     max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Count-or-time emissions per key in arrival-time sessions on the action stream.
+    Buffer, count and deadline of open sessions outlast restarts."""
+    out = _run_action_fold(spark, tables_dir, "count-or-time-sessions", count_or_time_sessions(n, timeout_ms, gap_ms),
+                           "arrival", delay_ms, out_dir, max_files_per_trigger, finish)
+    return out.select("key", F.timestamp_millis("session_start_ms").alias("session_start"),
+                      F.timestamp_millis("emitted_at_ms").alias("emitted_at"), "cause", "seqs", "size")

@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from keyedflow.plans import reports
@@ -124,3 +125,60 @@ def test_configured_sources_of_sound_jobs(spark, folder):
                 want[s.job_id, s.step_id] = count
     got = reports.configured_source_ingest(spark, folder).groupBy("job_id", "step_id").count().collect()
     assert {(r.job_id, r.step_id): r["count"] for r in got} == want
+
+
+def test_faulty_jobs_are_reported_and_settings_reach_the_consumers(spark, sf0001, caplog, monkeypatch):
+    seen = []
+    read = reports.read_bus
+    monkeypatch.setattr(reports, "read_bus", lambda spark, topics, path, settings=None:
+                        seen.append((topics, settings)) or read(spark, topics, path, settings))
+    reports.configured_source_ingest(spark, sf0001)
+    assert "broken_demo is not started" in caplog.text
+    assert any(settings for _, settings in seen[1:])
+    assert all("topics" not in settings and "id" not in settings for _, settings in seen[1:])
+
+
+def test_whole_numbers_count_only_in_one_valid_object(spark):
+    from keyedflow.functions.payloads import json_whole_number_field
+    # Made-up payloads: garbage after the object, two objects, broken bytes.
+    values = [b'{"n": 7}', b' {"n":8} ', b'{"n": 7} x', b'{"n": 7}{"n": 7}', b'{"n": 7, "s": "\xff"}', b'{"n": 7.5}', b'{"n": "7"}',
+              b"", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    got = rows.select("i", json_whole_number_field("value", "n").alias("n")).orderBy("i").collect()
+    assert [r["n"] for r in got] == [7, 8] + [None] * 7
+
+
+def test_valid_clicks_and_a_callers_pane_function(spark, folder):
+    panes = {}
+    rows = spark.read.parquet(f"{folder}/action_records.parquet").dropDuplicates(["seq"]).where("ts IS NOT NULL") \
+        .selectExpr("coalesce(key, '') AS key", "to_date(ts) AS day", "ts", "value").collect()
+    for r in rows:
+        try:
+            payload = json.loads((r["value"] or b"").decode())
+        except ValueError:
+            continue
+        if isinstance(payload, dict) and payload.get("act") == "click":
+            panes.setdefault((r["key"], r["day"]), []).append(r["ts"])
+    want = set()
+    for pane, times in panes.items():
+        valid = []
+        for ts in sorted(times):
+            if not valid or (ts - valid[-1]).total_seconds() >= 600:
+                valid.append(ts)
+        want.add((*pane, len(times), len(valid), valid[-1]))
+    assert {tuple(r) for r in reports.valid_click_counts(spark, folder).collect()} == want != set()
+
+    def first_only(batches):
+        first = next(batches)
+        yield first.slice(0, 1).append_column("clicks", pa.array([1])).append_column("valid_clicks", pa.array([0])) \
+            .append_column("last_us", first.column("us").slice(0, 1)).select(["key", "day", "clicks", "valid_clicks", "last_us"])
+
+    found = reports.valid_click_counts(spark, folder, pane_function=first_only).collect()
+    assert {(r["key"], r["day"], r["last_valid_at"]) for r in found} == {(*p, min(t)) for p, t in panes.items()}
+
+
+def test_load_test_records_depend_on_seed_and_count_alone(spark, folder):
+    from keyedflow.sources.generator import records_for_load_test
+    a, b = (records_for_load_test(spark, folder, seed).collect() for seed in (1, 2))
+    assert len(a) == len(b) == spark.read.parquet(f"{folder}/action_records.parquet").count()
+    assert a == records_for_load_test(spark, folder).collect() and not set(a) & set(b)

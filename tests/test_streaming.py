@@ -232,14 +232,14 @@ def _assert_flagship_stream_invariants(got, full):
     assert panes.where("n <> lo OR n <> hi").count() == 0
 
 
-def test_route_window_merge_stream_resumes_after_a_stop(spark, split_tables):
+@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def test_route_window_merge_stream_resumes_after_a_stop(spark, split_tables, stop_after):
     # Micro-batch boundaries after a restart are the engine's choice, and
     # late even-tag rows may then differ (they appear once or not at all),
     # so the resumed result is checked against the stated guarantees.
     out = tempfile.mkdtemp(prefix="kf-rwm-")
     partial = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out,
-                                                max_batches=1, finish=False,
-                                                max_files_per_trigger=1).count()
+                                                max_batches=stop_after, max_files_per_trigger=1).count()
     resumed = jobs.streaming_route_window_merge(spark, split_tables, out_dir=out)
     assert 0 < partial < resumed.count()
     _assert_flagship_stream_invariants(resumed, flagship.route_window_merge(spark, split_tables))
@@ -302,3 +302,92 @@ def test_commits_and_upserts_go_on_from_their_last_run(spark, sf0001):
         (r.topic, r.partition): r.offset for r in first}
     rows = [spark_rows(ingest.last_event_upsert(spark, sf0001, out_dir=f"{out}/last")) for _ in range(2)]
     assert rows[0] == rows[1]
+
+
+def test_restart_check_finds_every_record_in_both_sinks(spark, sf0001):
+    rows = jobs.streaming_route_window_merge_restart(spark, sf0001, stop_after=1).collect()
+    inputs = sum(spark.read.parquet(f"{sf0001}/{t}.parquet").count() for t in ("action_records", "bus_messages"))
+    assert sum(r["input_rows"] for r in rows) == inputs
+    for r in rows:
+        both = (r["uninterrupted"], r["resumed"])
+        assert max(both) <= r["input_rows"]
+        assert r["tag"] == "1" or set(both) == {r["input_rows"]}
+    assert sum(r["resumed"] for r in rows) >= 0.99 * inputs
+
+
+def test_feed_response_counts_both_sides_across_a_restart(spark, split_tables):
+    tables, out = tempfile.mkdtemp(prefix="kf-tables-"), tempfile.mkdtemp(prefix="kf-feed-")
+    options = {"delay_ms": 30 * 86_400_000, "out_dir": out, "max_files_per_trigger": 1}  # every row is on time
+    _copy_files(split_tables, tables, {"action_records": range(3), "exposure_records": range(1)})
+    jobs.streaming_feed_response(spark, tables, finish=False, **options)
+    _copy_files(split_tables, tables, {"action_records": range(3, 4), "exposure_records": range(1, 4)})
+    got = jobs.streaming_feed_response(spark, tables, **options)
+    hour, quarter = 3600, 900
+    sides = [spark.read.parquet(f"{tables}/{t}_records.parquet").selectExpr(
+        "coalesce(key, '') AS key", f"'{t}' AS side",
+        f"explode(transform(sequence(0, {hour // quarter - 1}), i -> timestamp_seconds("
+        f"(unix_seconds(arrival) div {quarter} - i) * {quarter}))) AS window_start") for t in ("exposure", "action")]
+    full = sides[0].unionByName(sides[1]).groupBy("key", "window_start").agg(
+        F.count_if(F.col("side") == "exposure").alias("exposures"), F.count_if(F.col("side") == "action").alias("actions"))
+    assert spark_rows(got) == spark_rows(full)
+    assert {True, False} == {r["actions"] == 0 for r in got.select("actions").distinct().collect()}
+
+
+def _record_file(spark, folder: str, name: str, rows: list[tuple[int, str, int]]) -> None:
+    """A made-up record file of (seq, key, seconds)."""
+    spark.createDataFrame(rows, "seq long, key string, s long").selectExpr(
+        "seq", "key", "CAST(NULL AS BINARY) AS value", "timestamp_seconds(1740000000 + s) AS ts",
+        "timestamp_seconds(1740000000 + s) AS arrival").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_interval_join_keeps_rows_exactly_the_delay_behind(spark):
+    tables = tempfile.mkdtemp(prefix="kf-edge-")
+    # In each table a row comes exactly 600 seconds after a later one, two files on.
+    for name, first in (("exposure_records", 0), ("action_records", 100)):
+        for rows in ([(first + 1, "a", 1000)], [(first + 2, "b", 1000)], [(first + 3, "k", 400)]):
+            _record_file(spark, tables, name, rows)
+            time.sleep(0.05)
+    got = jobs.streaming_interval_join(spark, tables, max_files_per_trigger=1)
+    assert {(r["key"], r["exposure_seq"], r["action_seq"]) for r in got.collect()} == {
+        ("a", 1, 101), ("b", 2, 102), ("k", 3, 103)}
+
+
+def _session_emissions(rows: list[tuple[int, int]], n: int, timeout: int, gap: int) -> list[tuple]:
+    """(start, at, cause, seqs) of one key's (ms, seq) rows, from one pass per session."""
+    sessions: list[list] = []
+    for ms, seq in sorted(rows):
+        if not sessions or ms - sessions[-1][-1][0] >= gap:
+            sessions.append([])
+        sessions[-1].append((ms, seq))
+    out = []
+    for session in sessions:
+        buffer, count = [], 0
+        for (ms, seq), following in zip(session, [m for m, _ in session[1:]] + [None]):
+            buffer, count = [*buffer, seq], count + 1
+            if count == n:
+                out.append((session[0][0], ms, "count", buffer))
+                buffer, count = [], 0
+            elif ms + timeout <= (ms + gap - 1 if following is None else following):
+                out.append((session[0][0], ms + timeout, "timeout", buffer))
+                count = 0
+        if buffer:
+            out.append((session[0][0], session[-1][0] + gap - 1, "window_end", buffer))
+    return out
+
+
+def test_count_or_time_sessions_equal_one_pass_across_a_restart(spark, split_tables):
+    from keyedflow.streaming import keyed_state
+    tables, out = tempfile.mkdtemp(prefix="kf-tables-"), tempfile.mkdtemp(prefix="kf-sessions-")
+    options = {"delay_ms": 30 * 86_400_000, "out_dir": out}  # every row is on time
+    _copy_files(split_tables, tables, {"action_records": range(2)})
+    keyed_state.streaming_count_or_time_sessions(spark, tables, finish=False, **options)
+    _copy_files(split_tables, tables, {"action_records": range(2, 4)})
+    got = keyed_state.streaming_count_or_time_sessions(spark, tables, **options).selectExpr(
+        "key", "unix_millis(session_start)", "unix_millis(emitted_at)", "cause", "seqs", "size").collect()
+    keys: dict[str, list] = {}
+    for r in spark.read.parquet(f"{tables}/action_records.parquet").selectExpr(
+            "coalesce(key, '') AS key", "unix_millis(arrival) AS ms", "seq").collect():
+        keys.setdefault(r["key"], []).append((r["ms"], r["seq"]))
+    expected = [(key, *e, len(e[3])) for key, rows in keys.items() for e in _session_emissions(rows, 3, 600_000, 1_800_000)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert {e[3] for e in expected} == {"count", "timeout", "window_end"}
