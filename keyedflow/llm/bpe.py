@@ -25,9 +25,11 @@ from tokenizers import Tokenizer
 
 from keyedflow.llm.common import as_bytes
 
-#: Words longer than this go through the tree; distinct words kept per task.
+#: Words longer than this go through the tree.
 LONG_WORD = 1024
-WORDS_KEPT = 400_000
+#: Memory for words that a task has encoded, at about so much for each beside its bytes.
+BYTES_KEPT = 32 << 20
+BYTES_PER_WORD = 200
 #: Rows of a batch handed on at once, which bounds what a task holds.
 ROWS_AT_ONCE = 500
 
@@ -49,6 +51,7 @@ class TextEncoder:
         names = "|".join(re.escape(t.content) for t in added)
         self.special = re.compile(f"({names})" if names else "(?!)")
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.names = np.full(max(names.values(), default=-1) + 1, "", object)
         for name, i in names.items():
@@ -58,8 +61,8 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.split() for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known = {}
+        if self.held > BYTES_KEPT:
+            self.known, self.held = {}, 0
             new = list({w for words in split for w in words})
         self._learn([w for w in new if len(w) <= self.long_word])
         for word in new:
@@ -67,6 +70,7 @@ class TextEncoder:
                 parts = filter(None, self.special.split(word.decode()))  # taken out first
                 ids = [t.id for p in parts for t in self.encode_unbroken(p)]
                 self.known[word] = np.array(ids, "<u4").tobytes()
+        self.held += sum(len(w) + len(self.known[w]) + BYTES_PER_WORD for w in new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes], together: int = 256) -> None:

@@ -3,8 +3,10 @@
 Labels say which documents are good; bad ones come unlabelled, mixed with
 good ones in a known share (the class prior).  The risk on negatives is then
 the risk of calling unlabelled documents negative, less the prior times that
-of calling positives negative.  An estimate of it below zero is overfitting,
-so those steps are taken backwards (the non-negative risk estimator).
+of calling positives negative.  An estimate of it below zero is overfitting, so
+the risk is minimised with that part held at zero or more (the non-negative risk
+estimator).  Each step is a convex problem with one solution, so the model depends
+on the samples alone, not on their order or on chance.
 """
 
 from __future__ import annotations
@@ -50,7 +52,8 @@ class Model:
         self.mean, self.scale, self.weights, self.bias = mean, scale, weights, bias
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        margin = scaled(rows, self.mean, self.scale) @ self.weights + self.bias
+        # Summed row by row: a score must not depend on the rows beside it.
+        margin = (scaled(rows, self.mean, self.scale) * self.weights).sum(axis=1) + self.bias
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
@@ -58,46 +61,66 @@ def scaled(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return (rows - mean) / scale * rows[:, -1:]
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float,
-                     epochs: int = 60, batches: int = 16, rate: float = 0.02,
-                     decay: float = 1e-2, seed: int = 11) -> Model:
-    """Minimise the non-negative risk with logistic loss by Adam."""
-    both = np.concatenate([positives, unlabelled])
+def _chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
+def _loss(margin: np.ndarray) -> float:
+    """Mean logistic loss of calling examples with these margins negative."""
+    return float(np.logaddexp(0, margin).mean())
+
+
+def _minimise(good: np.ndarray, mixed: np.ndarray, prior: float, weight: float, ridge: np.ndarray,
+              start: np.ndarray) -> np.ndarray:
+    """Newton's method for the risk on positives plus ``weight`` times that on negatives."""
+    def risk(state: np.ndarray) -> float:
+        at_good = good @ state
+        return (prior * (_loss(-at_good) - weight * _loss(at_good)) + weight * _loss(mixed @ state)
+                + (ridge * state ** 2).sum() / 2)
+
+    state, before = start, risk(start)
+    for _ in range(100):
+        at_good, at_mixed = _chance(good @ state), _chance(mixed @ state)
+        slope = (prior * ((at_good - 1 - weight * at_good) @ good) / len(good)
+                 + weight * (at_mixed @ mixed) / len(mixed) + ridge * state)
+        bend = (weight / len(mixed) * (mixed.T * (at_mixed * (1 - at_mixed))) @ mixed
+                + prior * (1 - weight) / len(good) * (good.T * (at_good * (1 - at_good))) @ good + np.diag(ridge))
+        step = np.linalg.solve(bend, slope)
+        while (now := risk(state - step)) > before and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if now >= before - 1e-12:
+            break
+        state, before = state - step, now
+    return state
+
+
+def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float = 0.2) -> Model:
+    """Minimise the non-negative risk with logistic loss.
+
+    Where the risk on negatives would fall below zero, its weight is lowered until
+    it does not.  The bias is set last: the share of unlabelled documents that
+    score 0.5 or more is the prior."""
+    both = np.concatenate([positives, unlabelled]).astype(float)
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-2
-    good, mixed = scaled(positives, mean, scale), scaled(unlabelled, mean, scale)
-    random = np.random.default_rng(seed)
-    width = good.shape[1]
-    state, first, second = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
-    chance = lambda x: 1 / (1 + np.exp(-np.clip(x @ state[:-1] + state[-1], -30, 30)))
-    pull = lambda x, error: np.append(error @ x, error.sum()) / len(x)
-    step = 0
-    for _ in range(epochs):
-        split = zip(np.array_split(random.permutation(len(good)), batches),
-                    np.array_split(random.permutation(len(mixed)), batches))
-        for a, b in split:
-            if not len(a) or not len(b):
-                continue
-            p, u = good[a], mixed[b]
-            at_p, at_u = chance(p), chance(u)
-            on_negatives = (-np.log1p(-np.minimum(at_u, 1 - 1e-12)).mean()
-                            + prior * np.log1p(-np.minimum(at_p, 1 - 1e-12)).mean())
-            slope = pull(u, at_u) - prior * pull(p, at_p)
-            if on_negatives >= 0:
-                slope = slope + prior * pull(p, at_p - 1)
-            else:
-                slope = -slope
-            slope[:-1] += decay * state[:-1]
-            step += 1
-            first = 0.9 * first + 0.1 * slope
-            second = 0.999 * second + 0.001 * slope ** 2
-            state = state - rate * (first / (1 - 0.9 ** step)) / (
-                np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return Model(mean, scale, state[:-1].copy(), float(state[-1]))
+    good, mixed = (np.column_stack([scaled(rows, mean, scale), np.ones(len(rows))]) for rows in (positives, unlabelled))
+    penalty = np.append(np.full(good.shape[1] - 1, ridge), 1e-6)
+    on_negatives = lambda state: _loss(mixed @ state) - prior * _loss(good @ state)
+    state = _minimise(good, mixed, prior, 1.0, penalty, np.zeros(good.shape[1]))
+    if on_negatives(state) < 0:
+        low, high = 0.0, 1.0
+        for _ in range(8):
+            weight = (low + high) / 2
+            state = _minimise(good, mixed, prior, weight, penalty, state)
+            low, high = (weight, high) if on_negatives(state) >= 0 else (low, weight)
+        state = _minimise(good, mixed, prior, low, penalty, state)
+    margins = np.sort(mixed[:, :-1] @ state[:-1])
+    worst = round((1 - prior) * len(margins))
+    return Model(mean, scale, state[:-1], -float(margins[max(worst - 1, 0):worst + 1].mean()))
 
 
 def _sample_features(rows: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
-    """Features of the rows with the ``size`` of ``ids`` that hash lowest.
-    Only ids are sorted and sent around."""
+    """Features of the rows with the ``size`` of ``ids`` that hash lowest, in an order
+    of their own.  Only ids are sorted and sent around."""
     def run(batches):
         for batch in batches:
             data = [features(t).tobytes() for t in as_bytes(batch.column("text"))]
@@ -106,7 +129,7 @@ def _sample_features(rows: DataFrame, ids: DataFrame, size: int) -> np.ndarray:
     chosen = ids.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(size)
     texts = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("text")
     found = texts.mapInArrow(run, "features binary").toArrow().column("features").to_pylist()
-    return np.array([np.frombuffer(b, np.float32) for b in found], np.float32).reshape(-1, FEATURES)
+    return np.array([np.frombuffer(b, np.float32) for b in sorted(found)], np.float32).reshape(-1, FEATURES)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 4000,

@@ -377,12 +377,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
             .select("row.*", "n_bytes", "kept", "spans"))
 
 
-def whole_characters(kept: str) -> Column:
+def whole_characters(kept: str, spans: str) -> Column:
     """The binary column ``kept`` as text, without characters that lost some of
-    their bytes."""
+    their bytes; what stands on the two sides of a cut is never joined to one."""
     @F.arrow_udf("string")
-    def decoded(data: pa.Array) -> pa.Array:
-        return pa.array([None if b is None else b.decode("utf-8", "ignore")
-                         for b in data.to_pylist()], pa.string())
-
-    return decoded(kept)
+    def decoded(data: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for left, gone in zip(data.to_pylist(), spans.to_pylist()):
+            cuts, removed = [0], 0
+            for span in gone or ():
+                cuts.append(span["start"] - removed)
+                removed += span["end"] - span["start"]
+            out.append(None if left is None else "".join(
+                left[a:b].decode("utf-8", "ignore") for a, b in zip(cuts, [*cuts[1:], None])))
+        return pa.array(out, pa.string())
+
+    return decoded(kept, spans)

@@ -176,6 +176,26 @@ def test_quality_of_unseen_texts(spark, nothing):
     assert quality.learn_quality(nothing, labels) is None
 
 
+def test_quality_is_the_same_for_any_samples_and_partitions(spark):
+    for seed in range(20):
+        rnd = random.Random(seed)
+        good = lambda: " ".join(rnd.choices("the of and thing over river house tree".split(), k=40)).encode()
+        bad = lambda: " ".join(rnd.choices("BUY!! NOW!! $$$ CLICK!! WIN!!".split(), k=40)).encode()
+        rows = np.array([quality.features(good() if i % 5 else bad()) for i in range(300)])
+        marks = np.arange(300) % 5 > 0
+        model = quality.fit_non_negative(rows[:150][marks[:150]], rows[:200], 0.8)
+        assert ((model.score(rows[200:]) >= 0.5) == marks[200:]).all()
+    docs = spark.createDataFrame([(i, " ".join(rnd.choices(["a b", "c!", "the", "$$"], k=30 + i % 7))) for i in range(200)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(100)], "doc_id long, quality int")
+    found = []
+    for parts in (1, 3, 7):
+        dealt = docs.repartition(parts, F.hash("text"))
+        scores = quality.score_quality(dealt, quality.learn_quality(dealt, labels)).collect()
+        found.append({r["doc_id"]: r["score"] for r in scores})
+    assert found[0] == found[1] == found[2]
+
+
 def test_fingerprints_agree_on_equal_parts(spark, docs, rows, nothing):
     text = " ".join(str(i * i) for i in range(2000)).encode()
     whole, moved, other, empty = phrases.fingerprints([text, b"shifted by this" + text, text[::-1], b""])
@@ -266,3 +286,25 @@ def test_pipeline_stages_keep_the_columns_and_drop_what_they_should(spark, docs)
             assert before - table.count() == 4  # two null texts, an empty one, one of dots
     assert os.environ["TOKENIZER_DIR"]
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() == table.count()
+
+
+def test_cuts_never_join_parts_of_two_characters(spark):
+    # The second text is "é", a passage of the first and "Ĩ"; the cut takes half of each character.
+    passage = "© a passage that both of these made-up texts hold, long enough to be cut Ġ"
+    docs = spark.createDataFrame([(1, f"x{passage}y"), (2, f"é{passage[1:-1]}Ĩ")], "doc_id long, text string")
+    docs = docs.selectExpr("doc_id", "text", "'en' AS lang", "'s' AS source", "length(text) AS n_chars")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: f"x{passage}y", 2: ""}
+
+
+def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
+    rnd = random.Random(9)
+    text = lambda: " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(60))
+    one, two, three = text(), text(), text()
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three + " "), (None, two), (3, None), (None, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, copy int")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    left = sorted(((r["doc_id"], (r["text"] or "").strip()) for r in found.collect()), key=str)
+    assert left == sorted([(1, one), (2, two), (None, three), (3, "")], key=str)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").collect() == []
