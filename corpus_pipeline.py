@@ -26,17 +26,22 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates;
-    repeated rows are dropped, and rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs, words_per_shingle=3, radius=3)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; a null
+    id comes after all others.
+
+    Documents are told apart by id and text, so that a text that shares its id with a
+    copy stays.  Repeated rows are dropped."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), words_per_shingle=3, radius=3)
+    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, row == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that a document with a smaller id holds;
     a character that a cut splits goes with it."""
-    left = repeats.remove_repeats(docs, length=50).withColumn("text", repeats.whole_characters("kept"))
+    left = repeats.remove_repeats(docs, length=50).withColumn("text", repeats.whole_characters("kept", "spans"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
