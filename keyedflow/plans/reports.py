@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import floor_to, key_or_empty, to_millis
 from ..functions.payloads import json_string_field, json_whole_number_field, payload_items
+from ..operators.payload_fields import count_payload_fields
 from ..operators.records import union_all
 from ..operators.windows import process_panes
 from ..sources.bus import SUBSCRIPTION_SETTINGS, read_bus
@@ -145,6 +146,13 @@ def configured_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(*found)
 
 
+def payload_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the payloads of each bus topic hold, of which types and since when;
+    redelivered copies count once.  Payloads without a JSON object have neither field nor type."""
+    messages = read_table(spark, tables_dir, "bus_messages").dropDuplicates(["topic", "partition", "offset"])
+    return count_payload_fields(messages, "topic")
+
+
 def valid_clicks(pause_ms: int):
     """A pane function: how many clicks there are, and how many come ``pause_ms`` or more after the
     latest valid one before them.  The first is valid."""
