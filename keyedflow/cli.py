@@ -17,7 +17,8 @@ import json
 from .plans import (exports, flagship, ingest, job_config, joined, monitoring, reports, stateful,
                     transforms, windowed)
 from .session import build_session
-from .streaming import jobs as streaming, keyed_state, live
+from .sources import generator
+from .streaming import archive, jobs as streaming, keyed_state, live
 
 JOBS = {
     f.__name__: f for f in [
@@ -50,7 +51,10 @@ JOBS = {
         monitoring.consumer_lag, monitoring.daily_active_keys,
         monitoring.duplicate_delivery_report, monitoring.topic_volume_per_minute,
         reports.item_click_rates, reports.user_profiles, reports.session_action_flow,
-        reports.exposure_response_report, reports.configured_source_ingest,
+        reports.exposure_response_report, reports.payload_field_report, reports.valid_click_counts,
+        archive.bus_archive_replay, generator.records_for_load_test, streaming.streaming_feed_response,
+        streaming.streaming_route_window_merge_restart, keyed_state.streaming_count_or_time_sessions,
+        reports.configured_source_ingest,
         job_config.job_config_validation, job_config.job_delivery_counts,
         streaming.streaming_route_window_merge, streaming.streaming_bus_ingest_restart,
         streaming.streaming_event_counts_watermark, streaming.streaming_session_counts_watermark,
