@@ -14,8 +14,8 @@ import argparse
 import inspect
 import json
 
-from .plans import (exports, flagship, ingest, job_config, joined, monitoring, reports, stateful,
-                    transforms, windowed)
+from .plans import (audience, exports, flagship, ingest, job_config, joined, migration, monitoring,
+                    reports, stateful, transforms, windowed)
 from .session import build_session
 from .sources import generator
 from .streaming import archive, jobs as streaming, keyed_state, live
@@ -52,6 +52,7 @@ JOBS = {
         monitoring.duplicate_delivery_report, monitoring.topic_volume_per_minute,
         reports.item_click_rates, reports.user_profiles, reports.session_action_flow,
         reports.exposure_response_report, reports.payload_field_report, reports.valid_click_counts,
+        audience.trending_items, audience.user_retention, audience.user_segments, migration.bus_migration,
         archive.bus_archive_replay, generator.records_for_load_test, streaming.streaming_feed_response,
         streaming.streaming_route_window_merge_restart, keyed_state.streaming_count_or_time_sessions,
         reports.configured_source_ingest,

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions import floor_to, key_or_empty, to_millis
 from ..functions.payloads import json_string_field, json_whole_number_field, payload_items
@@ -23,20 +23,23 @@ from .job_config import job_problems
 log = logging.getLogger(__name__)
 
 
-def _records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name).dropDuplicates(["seq"])
+def _records(spark: SparkSession, tables_dir: str, name: str, *fields: Column) -> DataFrame:
+    """``seq``, ``key``, ``ts`` and ``fields`` of each record, once; payloads are read before the
+    exchange that removes copies, so they don't travel."""
+    return (read_table(spark, tables_dir, name).select("seq", "key", "ts", *fields)
+            .dropDuplicates(["seq"]))
 
 
 def item_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each feed item was shown and clicked per UTC day, by how many users."""
     day = F.to_date("ts").alias("day")
-    shown = (_records(spark, tables_dir, "exposure_records").where("ts IS NOT NULL")
-             .select(F.explode(payload_items("value")).alias("item"), day)
+    shown = (_records(spark, tables_dir, "exposure_records", payload_items("value").alias("items"))
+             .where("ts IS NOT NULL").select(F.explode("items").alias("item"), day)
              .groupBy("item", "day").agg(F.count(F.lit(1)).alias("shown")))
-    clicks = (_records(spark, tables_dir, "action_records").where("ts IS NOT NULL")
-              .select(json_string_field("value", "act").alias("act"),
-                      json_string_field("value", "doc").alias("item"), day, key_or_empty("key").alias("key"))
-              .where("act = 'click' AND item <> ''")
+    clicks = (_records(spark, tables_dir, "action_records", json_string_field("value", "act").alias("act"),
+                       json_string_field("value", "doc").alias("item"))
+              .where("ts IS NOT NULL AND act = 'click' AND item <> ''")
+              .select("item", day, key_or_empty("key").alias("key"))
               .groupBy("item", "day").agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("key").alias("users")))
     return (shown.join(clicks, ["item", "day"], "full").fillna(0, ["shown", "clicks", "users"])
             .withColumn("click_rate", F.try_divide("clicks", "shown")))
@@ -44,9 +47,9 @@ def item_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, tables_dir: str, recent: int = 10) -> DataFrame:
     """Activity counts, dwell time and the last items of each user."""
-    rows = (_records(spark, tables_dir, "action_records").where("key <> ''")
-            .select("key", "ts", "seq", json_string_field("value", "act").alias("act"),
-                    json_string_field("value", "doc").alias("doc"), json_whole_number_field("value", "dwell_ms").alias("dwell")))
+    rows = _records(spark, tables_dir, "action_records", json_string_field("value", "act").alias("act"),
+                    json_string_field("value", "doc").alias("doc"),
+                    json_whole_number_field("value", "dwell_ms").alias("dwell")).where("key <> ''")
     totals = rows.groupBy("key").agg(
         F.count(F.lit(1)).alias("actions"), F.count(F.when(F.col("act") == "click", 1)).alias("clicks"),
         F.coalesce(F.sum("dwell"), F.lit(0)).alias("dwell_ms"),
@@ -72,9 +75,9 @@ def session_action_flow(spark: SparkSession, tables_dir: str, gap_ms: int = 1_80
 
     Neighbours are found within cells of a key and a stretch of time, then
     between a key's cells, so a busy key is not sorted in one piece."""
-    rows = (_records(spark, tables_dir, "action_records").where("ts IS NOT NULL")
-            .select(key_or_empty("key").alias("key"), to_millis("ts").alias("ms"), "seq",
-                    F.coalesce(json_string_field("value", "act"), F.lit("")).alias("act"))
+    act = F.coalesce(json_string_field("value", "act"), F.lit("")).alias("act")
+    rows = (_records(spark, tables_dir, "action_records", act).where("ts IS NOT NULL")
+            .select(key_or_empty("key").alias("key"), to_millis("ts").alias("ms"), "seq", "act")
             .withColumn("cell", floor_to("ms", cell_ms)).withColumn("now", F.struct("ms", "seq", "act")))
     inside = rows.select("key", "now", F.lag("now").over(
         Window.partitionBy("key", "cell").orderBy("ms", "seq")).alias("before")).where("before IS NOT NULL")
@@ -100,19 +103,18 @@ def exposure_response_report(spark: SparkSession, tables_dir: str, within_ms: in
     Time is cut into stretches of ``within_ms``; an exposure can only be answered
     in its own and the next, so each (key, stretch) is matched on its own."""
     usable = "ts IS NOT NULL AND key <> ''"
-    exposures = _records(spark, tables_dir, "exposure_records").where(usable).select(
-        F.col("seq").alias("exposure_seq"), "key", "ts", to_millis("ts").alias("ms"),
-        F.size(payload_items("value")).cast("long").alias("items"))
+    items = F.size(payload_items("value")).cast("long").alias("items")
+    exposures = _records(spark, tables_dir, "exposure_records", items).where(usable).select(
+        F.col("seq").alias("exposure_seq"), "key", "ts", to_millis("ts").alias("ms"), "items")
     cell = floor_to("ms", within_ms)
     shown = exposures.select("key", "ms", F.lit(0).alias("side"), F.col("exposure_seq").alias("seq"),
                              F.struct("ms", "exposure_seq").alias("shown"), F.lit(False).alias("click"),
                              F.explode(F.array(cell, cell + within_ms)).alias("cell"))
-    acted = (_records(spark, tables_dir, "action_records").where(usable)
+    click = F.coalesce(json_string_field("value", "act") == "click", F.lit(False)).alias("click")
+    acted = (_records(spark, tables_dir, "action_records", click).where(usable)
              .withColumn("ms", to_millis("ts"))
              .select("key", "ms", F.lit(1).alias("side"), "seq",
-                     F.lit(None).cast(shown.schema["shown"].dataType).alias("shown"),
-                     F.coalesce(json_string_field("value", "act") == "click", F.lit(False)).alias("click"),
-                     cell.alias("cell")))
+                     F.lit(None).cast(shown.schema["shown"].dataType).alias("shown"), "click", cell.alias("cell")))
     order = Window.partitionBy("key", "cell").orderBy("ms", "side", "seq")
     answers = (union_all(shown, acted).withColumn("to", F.last("shown", ignorenulls=True).over(order))
                .withColumn("after", F.col("ms") - F.col("to.ms"))
@@ -175,8 +177,8 @@ def valid_clicks(pause_ms: int):
 def valid_click_counts(spark: SparkSession, tables_dir: str, pause_ms: int = 600_000, pane_function=None) -> DataFrame:
     """Clicks per key and UTC day, and those that are valid because they do not follow a valid
     one too soon.  ``pane_function`` may replace :func:`valid_clicks`."""
-    clicks = (_records(spark, tables_dir, "action_records").where("ts IS NOT NULL")
-              .where(json_string_field("value", "act") == "click")
+    clicks = (_records(spark, tables_dir, "action_records", json_string_field("value", "act").alias("act"))
+              .where("ts IS NOT NULL AND act = 'click'")
               .select(key_or_empty("key").alias("key"), F.to_date("ts").alias("day"), F.unix_micros("ts").alias("us")))
     return (process_panes(clicks, ["key", "day"], ["us"], pane_function or valid_clicks(pause_ms),
                           "key string, day date, clicks long, valid_clicks long, last_us long")
