@@ -391,3 +391,17 @@ def test_count_or_time_sessions_equal_one_pass_across_a_restart(spark, split_tab
     expected = [(key, *e, len(e[3])) for key, rows in keys.items() for e in _session_emissions(rows, 3, 600_000, 1_800_000)]
     assert sorted(map(tuple, got)) == sorted(expected)
     assert {e[3] for e in expected} == {"count", "timeout", "window_end"}
+
+
+def test_interval_join_compares_a_busy_key_only_with_rows_of_about_that_time(spark):
+    tables = tempfile.mkdtemp(prefix="kf-busy-")
+    # One key with a row every 400 seconds on each side: each exposure has five actions in reach.
+    n = 20_000
+    for name in ("exposure_records", "action_records"):
+        spark.range(n).selectExpr("id AS seq", "'busy' AS key", "CAST('' AS BINARY) AS value",
+                                  "timestamp_seconds(1740000000 + id * 400) AS ts", "timestamp_seconds(1740000000 + id * 400) AS arrival"
+                                  ).coalesce(1).write.parquet(f"{tables}/{name}.parquet")
+    began = time.monotonic()
+    got = jobs.streaming_interval_join(spark, tables)
+    assert time.monotonic() - began < 100  # comparing all 400 million pairs takes several minutes
+    assert got.count() == 5 * n - 10
