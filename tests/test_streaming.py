@@ -405,3 +405,15 @@ def test_interval_join_compares_a_busy_key_only_with_rows_of_about_that_time(spa
     got = jobs.streaming_interval_join(spark, tables)
     assert time.monotonic() - began < 100  # comparing all 400 million pairs takes several minutes
     assert got.count() == 5 * n - 10
+
+
+def test_input_is_cut_into_as_many_files_however_it_is_stored(spark, split_tables):
+    root = tempfile.mkdtemp(prefix="kf-cut-")
+    jobs.cut_into_files(spark, split_tables, "action_records", root, 3)
+    written = sorted((f for f in os.listdir(f"{root}/action_records.parquet") if f.endswith(".parquet")),
+                     key=lambda f: os.stat(f"{root}/action_records.parquet/{f}").st_mtime_ns)
+    assert len(written) == 3
+    read = "SELECT seq, epoch_ms(arrival) FROM read_parquet({})"
+    stored = duckdb.sql(read.format([f"{split_tables}/action_records.parquet/part-{i}.parquet" for i in range(4)]))
+    cut = duckdb.sql(read.format([f"{root}/action_records.parquet/{f}" for f in written]))
+    assert cut.fetchall() == stored.fetchall()
