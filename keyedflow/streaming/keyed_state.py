@@ -3,18 +3,20 @@ order, with running counts, change detection, inactivity alerts and the latest
 exposure before each action as ready-made steps.
 
 State is kept in Spark's state store across micro-batches and restarts.
-Records of a key can arrive out of order across micro-batches.  Each key's
-state therefore buffers records until the watermark on the ordering time
+Records of a key can arrive out of order across micro-batches.  The state
+therefore buffers records until the watermark on the ordering time
 passes them, and folds them in (time, seq) order only then -- so every
 on-time record is folded exactly where a table fold would put it.  An
-event-time timeout wakes the key when the watermark passes its earliest
-buffered record or the step's own timer, also when the key receives no more
-rows.  The end-of-input marker of a bounded replay moves the watermark past
+event-time timeout wakes the state when the watermark passes its earliest
+buffered record or a key's own timer, also when the key receives no more
+rows.  Keys share a fixed number of state entries, because Spark calls Python
+once for each entry, which takes longer than the few records of most keys.  The end-of-input marker of a bounded replay moves the watermark past
 everything, flushing all keys.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,7 +31,10 @@ from ..sources.tables import read_table_stream
 from .runner import InputEnd, ensure_folder, marker_stream, run_to_end, MARKER_SCHEMA
 
 BUFFER_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
-                 "buf_value array<binary>, buf_key array<string>, has_memory boolean")
+                 "buf_value array<binary>, buf_key array<string>, memory_key array<string>")
+
+#: State entries that the keys of a stream share.
+STATE_ENTRIES = 1024
 
 
 class Record(NamedTuple):
@@ -160,46 +165,58 @@ def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
                      on_record, wake_ms, on_wake)
 
 
+def _state_schema(step: KeyedStep) -> str:
+    """The buffer, then the keys that have a memory and, in the same order, its columns."""
+    memory = T.StructType.fromDDL(step.memory)
+    return ", ".join([BUFFER_SCHEMA, *(f"memory_{f.name} array<{f.dataType.simpleString()}>" for f in memory)])
+
+
 def _fold_fn(step: KeyedStep):
     out_cols = T.StructType.fromDDL(step.output).names
-    nothing = (None,) * len(T.StructType.fromDDL(step.memory))
+    width = len(T.StructType.fromDDL(step.memory))
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (k,) = key
-        buffer, memory, out = [], None, []
+    def fn(_, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        buffer, memories, out = [], {}, []
         if state.exists:
-            *columns, has_memory = state.get[:6]
-            buffer = [Record(*r) for r in zip(*columns)]
-            memory = tuple(state.get[6:]) if has_memory else None
+            *columns, keys = state.get[:6]
+            buffer = list(map(Record, *columns))
+            memories = dict(zip(keys, zip(*state.get[6:])))
         if not state.hasTimedOut:
             for pdf in pdfs:
                 pdf = pdf[~pdf["_end"]]
                 buffer.extend(map(Record, *(pdf[c].tolist() for c in ("ms", "side", "seq", "value", "raw_key"))))
 
-        def due() -> int | None:
-            return step.wake_ms(memory) if step.wake_ms and memory is not None else None
+        def remember(key: str, memory: tuple | None, rows: list[tuple]) -> None:
+            out.extend(rows)
+            if memory is None:
+                memories.pop(key, None)
+            else:
+                memories[key] = memory
+
+        def due(key: str) -> int | None:
+            return step.wake_ms(memories[key]) if step.wake_ms and key in memories else None
 
-        def wake_until(ms: int) -> None:
-            nonlocal memory
-            at, before = due(), None
+        def wake_until(key: str, ms: int) -> None:
+            at, before = due(key), None
             while at is not None and at != before and at < ms:
-                memory, rows = step.on_wake(k, memory)
-                out.extend(rows)
-                at, before = due(), at
+                remember(key, *step.on_wake(key, memories[key]))
+                at, before = due(key), at
 
         watermark = state.getCurrentWatermarkMs()
         buffer.sort(key=lambda r: r[:3])
-        ready = [r for r in buffer if r.ms < watermark]
-        buffer = buffer[len(ready):]
-        for record in ready:
-            wake_until(record.ms)
-            memory, rows = step.on_record(record, memory)
-            out.extend(rows)
-        wake_until(watermark)
-        if buffer or memory is not None:
-            columns = [list(c) for c in zip(*buffer)] or [[] for _ in Record._fields]
-            state.update((*columns, memory is not None, *(nothing if memory is None else memory)))
-            wake = [r.ms for r in buffer[:1]] + [at for at in (due(),) if at is not None and at >= watermark]
+        ready = bisect_left(buffer, watermark, key=lambda r: r.ms)
+        for record in buffer[:ready]:
+            key = record.key or ""
+            wake_until(key, record.ms)
+            remember(key, *step.on_record(record, memories.get(key)))
+        buffer = buffer[ready:]
+        if step.wake_ms:
+            for key in list(memories):
+                wake_until(key, watermark)
+        if buffer or memories:
+            state.update((*(list(c) for c in zip(*buffer)), *([] for _ in Record._fields if not buffer), list(memories),
+                          *(list(c) for c in zip(*memories.values())), *([] for _ in range(width) if not memories)))
+            wake = [r.ms for r in buffer[:1]] + [at for at in map(due, memories) if at is not None and at >= watermark]
             if wake:
                 state.setTimeoutTimestamp(max(min(wake), watermark + 1))
         elif state.exists:
@@ -233,8 +250,9 @@ def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str,
         return rows.withWatermark("t", f"{int(delay_ms) + 1} milliseconds")
 
     rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
-    return rows.groupBy("key").applyInPandasWithState(
-        _fold_fn(step), step.output, f"{BUFFER_SCHEMA}, {step.memory}", "append", "EventTimeTimeout")
+    rows = rows.withColumn("entry", F.pmod(F.xxhash64("key"), F.lit(STATE_ENTRIES))).drop("key")
+    return rows.groupBy("entry").applyInPandasWithState(
+        _fold_fn(step), step.output, _state_schema(step), "append", "EventTimeTimeout")
 
 
 def _run_fold(spark: SparkSession, tables_dir: str, tables: list[str], prepare, name: str,
@@ -251,7 +269,7 @@ def _run_fold(spark: SparkSession, tables_dir: str, tables: list[str], prepare,
         return (folded.writeStream.outputMode("append").format("parquet")
                 .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint"))
 
-    run_to_end(spark, root, start, end, finish)
+    run_to_end(spark, root, start, end, finish, not max_files_per_trigger)
     return spark.read.schema(folded.schema).parquet(f"{root}/sink")
 
 

@@ -417,3 +417,17 @@ def test_input_is_cut_into_as_many_files_however_it_is_stored(spark, split_table
     stored = duckdb.sql(read.format([f"{split_tables}/action_records.parquet/part-{i}.parquet" for i in range(4)]))
     cut = duckdb.sql(read.format([f"{root}/action_records.parquet/{f}" for f in written]))
     assert cut.fetchall() == stored.fetchall()
+
+
+def test_keys_share_a_bounded_number_of_state_entries(spark):
+    from keyedflow.sources.tables import read_table_stream
+    from keyedflow.streaming import keyed_state, runner
+    tables, root = tempfile.mkdtemp(prefix="kf-many-"), tempfile.mkdtemp(prefix="kf-entries-")
+    _record_file(spark, tables, "action_records", [(i, f"k{i % 2000}", i) for i in range(4000)])
+    folded = keyed_state.ordered_keyed_fold([read_table_stream(spark, tables, "action_records")],
+                                            keyed_state.RUNNING_COUNT, "arrival", 1000)
+    query = runner.run_available(folded.writeStream.format("parquet").option("path", f"{root}/sink")
+                                 .option("checkpointLocation", f"{root}/checkpoint"))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= keyed_state.STATE_ENTRIES
+    counts = {r["seq"]: r["running_count"] for r in spark.read.parquet(f"{root}/sink").collect()}
+    assert len(counts) > 3900 and all(n == 1 + seq // 2000 for seq, n in counts.items())
