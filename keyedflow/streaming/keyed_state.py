@@ -55,12 +55,14 @@ class KeyedStep(NamedTuple):
     says when it is due, and ``on_wake(key, memory)``, which returns the same as
     ``on_record``, is called once a later record or the watermark passes that
     time.  It should move the timer or clear the memory: one left due is called
-    again before each later record."""
+    again before each later record.  Without ``payload`` the records come without
+    their value, which then takes no room in the state."""
     output: str
     memory: str
     on_record: Callable[[Record, tuple | None], tuple[tuple | None, list[tuple]]]
     wake_ms: Callable[[tuple], int] | None = None
     on_wake: Callable[[str, tuple], tuple[tuple | None, list[tuple]]] | None = None
+    payload: bool = True
 
 
 def _count(record: Record, memory: tuple | None):
@@ -69,7 +71,7 @@ def _count(record: Record, memory: tuple | None):
 
 
 RUNNING_COUNT = KeyedStep("seq long, key string, arrival_ms long, running_count long",
-                          "count long", _count)
+                          "count long", _count, payload=False)
 
 
 def _changed(record: Record, memory: tuple | None):
@@ -89,7 +91,7 @@ def _latest(record: Record, memory: tuple | None):
 
 #: Remembers the first input's latest record and answers the second's with it.
 LATEST_BEFORE = KeyedStep("action_seq long, key string, exposure_seq long, exposure_ms long",
-                          "last_seq long, last_ms long", _latest)
+                          "last_seq long, last_ms long", _latest, payload=False)
 
 
 def inactivity(timeout_ms: int) -> KeyedStep:
@@ -97,7 +99,7 @@ def inactivity(timeout_ms: int) -> KeyedStep:
     return KeyedStep("key string, last_seq long, alert_at_ms long", "last_seq long, alert_at_ms long",
                      lambda record, memory: ((record.seq, record.ms + timeout_ms), []),
                      lambda memory: memory[1],
-                     lambda key, memory: (None, [(key, *memory)]))
+                     lambda key, memory: (None, [(key, *memory)]), payload=False)
 
 
 def count_or_time(n: int, timeout_ms: int, window_ms: int, purge_on_timeout: bool = False) -> KeyedStep:
@@ -131,7 +133,7 @@ def count_or_time(n: int, timeout_ms: int, window_ms: int, purge_on_timeout: boo
     return KeyedStep("key string, window_start_ms long, emitted_at_ms long, cause string, "
                      "seqs array<long>, size int",
                      "window_start_ms long, seqs array<long>, count int, deadline_ms long",
-                     on_record, wake_ms, on_wake)
+                     on_record, wake_ms, on_wake, payload=False)
 
 
 def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
@@ -162,7 +164,7 @@ def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
 
     return KeyedStep("key string, session_start_ms long, emitted_at_ms long, cause string, seqs array<long>, size int",
                      "session_start_ms long, last_ms long, seqs array<long>, count int, deadline_ms long",
-                     on_record, wake_ms, on_wake)
+                     on_record, wake_ms, on_wake, payload=False)
 
 
 def _state_schema(step: KeyedStep) -> str:
@@ -239,7 +241,8 @@ def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str,
     def prepared(side: int, records: DataFrame) -> DataFrame:
         rows = records.where(F.col(time_col).isNotNull()).select(
             key_or_empty("key").alias("key"), F.col("key").alias("raw_key"),
-            F.lit(side).alias("side"), "seq", "value", F.col(time_col).alias("t"),
+            F.lit(side).alias("side"), "seq",
+            (F.col("value") if step.payload else F.lit(None).cast("binary")).alias("value"), F.col(time_col).alias("t"),
             F.lit(False).alias("_end"))
         if control is not None:
             rows = rows.unionByName(control.select(
