@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState
 
 from ..functions import key_or_empty, to_millis
@@ -37,6 +37,11 @@ BUFFER_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>,
 STATE_ENTRIES = 1024
 
 
+def state_entry(key: str) -> Column:
+    """The number of the state entry that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(STATE_ENTRIES))
+
+
 class Record(NamedTuple):
     """A record as a step sees it; ``side`` is the number of its input."""
     ms: int
@@ -253,7 +258,7 @@ def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str,
         return rows.withWatermark("t", f"{int(delay_ms) + 1} milliseconds")
 
     rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
-    rows = rows.withColumn("entry", F.pmod(F.xxhash64("key"), F.lit(STATE_ENTRIES))).drop("key")
+    rows = rows.withColumn("entry", state_entry("key")).drop("key")
     return rows.groupBy("entry").applyInPandasWithState(
         _fold_fn(step), step.output, _state_schema(step), "append", "EventTimeTimeout")
 

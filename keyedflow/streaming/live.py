@@ -1,7 +1,7 @@
 """Live count-or-time emission on the wall clock.
 
 Per key, Spark's state store keeps the pending buffer, the count and the
-deadline.  Records of a micro-batch arrive at the batch's processing time;
+deadline, in entries that several keys share.  Records of a micro-batch arrive at the batch's processing time;
 the N-th record emits the buffer and empties it; otherwise a
 processing-time timeout is armed for the deadline, and Spark runs a batch
 for it even when the key (or the whole stream) receives no more rows, so
@@ -20,51 +20,51 @@ from pyspark.sql.streaming.state import GroupState
 from ..functions import key_or_empty
 from ..plans.common import output_folder
 from ..sources.tables import read_table_stream
+from .keyed_state import state_entry
 from .runner import wait_caught_up
 
 LIVE_OUTPUT = "key string, emitted_at_ms long, cause string, seqs array<long>, size int"
-LIVE_STATE = "buffer array<long>, count int, deadline long"
+LIVE_STATE = "key array<string>, buffer array<array<long>>, count array<int>, deadline array<long>"
 
 
 def live_batches_fn(n: int, timeout_ms: int, purge_on_timeout: bool = False):
-    """The per-key state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``, for keys that share a state entry."""
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (k,) = key
+    def fn(_, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        buffer, count, deadline = ([], 0, None)
+        pending, out = {}, []
         if state.exists:
-            b, c, d = state.get
-            buffer, count, deadline = list(b), int(c), (None if d is None or d < 0 else int(d))
-        out = []
-        if state.hasTimedOut:
-            out.append((k, deadline if deadline is not None else now, "timeout", list(buffer)))
-            if purge_on_timeout:
-                buffer = []
-            count, deadline = 0, None
-        else:
+            pending = {k: (list(b), c, None if d < 0 else d) for k, b, c, d in zip(*state.get)}
+
+        def fire_if_due(key: str) -> None:
+            buffer, _, deadline = pending[key]
+            if deadline is not None and deadline <= now:
+                out.append((key, deadline, "timeout", list(buffer)))
+                pending[key] = ([] if purge_on_timeout else buffer, 0, None)
+
+        for key in pending:
+            fire_if_due(key)
+        if not state.hasTimedOut:
             batch = pd.concat(list(pdfs), ignore_index=True)
             batch = batch.sort_values(["arrival", "seq"], kind="mergesort")
-            for seq in batch["seq"].tolist():
-                if deadline is not None and deadline <= now:
-                    out.append((k, deadline, "timeout", list(buffer)))
-                    if purge_on_timeout:
-                        buffer = []
-                    count, deadline = 0, None
-                if deadline is None:
-                    deadline = now + timeout_ms
-                buffer.append(int(seq))
-                count += 1
-                if count >= n:
-                    out.append((k, now, "count", list(buffer)))
-                    buffer, count, deadline = [], 0, None
-        if not buffer and deadline is None:
+            for key, seq in zip(batch["key"].tolist(), batch["seq"].tolist()):
+                if key in pending:
+                    fire_if_due(key)
+                buffer, count, deadline = pending.get(key, ([], 0, None))
+                buffer.append(seq)
+                pending[key] = (buffer, count + 1, now + timeout_ms if deadline is None else deadline)
+                if count + 1 >= n:
+                    out.append((key, now, "count", buffer))
+                    pending[key] = ([], 0, None)
+        kept = [(k, b, c, -1 if d is None else d) for k, (b, c, d) in pending.items() if b or d is not None]
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            deadlines = [d for *_, d in kept if d >= 0]
+            if deadlines:
+                state.setTimeoutDuration(max(1, min(deadlines) - now))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((buffer, count, -1 if deadline is None else deadline))
-            if deadline is not None:
-                state.setTimeoutDuration(max(1, deadline - now))
-        yield pd.DataFrame([(k_, at, cause, seqs, len(seqs)) for k_, at, cause, seqs in out],
+        yield pd.DataFrame([(k, at, cause, seqs, len(seqs)) for k, at, cause, seqs in out],
                            columns=["key", "emitted_at_ms", "cause", "seqs", "size"])
 
     return fn
@@ -73,8 +73,8 @@ def live_batches_fn(n: int, timeout_ms: int, purge_on_timeout: bool = False):
 def live_count_or_time(records: DataFrame, n: int = 3, timeout_ms: int = 2000,
                        purge_on_timeout: bool = False) -> DataFrame:
     """Emissions ``key, emitted_at, cause, seqs, size`` of a record stream."""
-    rows = records.select(key_or_empty("key").alias("key"), "seq", "arrival")
-    out = rows.groupBy("key").applyInPandasWithState(
+    rows = records.select(key_or_empty("key").alias("key"), "seq", "arrival").withColumn("entry", state_entry("key"))
+    out = rows.groupBy("entry").applyInPandasWithState(
         live_batches_fn(n, timeout_ms, purge_on_timeout), LIVE_OUTPUT, LIVE_STATE,
         "append", "ProcessingTimeTimeout")
     return out.select("key", F.timestamp_millis("emitted_at_ms").alias("emitted_at"),

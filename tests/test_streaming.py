@@ -431,3 +431,20 @@ def test_keys_share_a_bounded_number_of_state_entries(spark):
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= keyed_state.STATE_ENTRIES
     counts = {r["seq"]: r["running_count"] for r in spark.read.parquet(f"{root}/sink").collect()}
     assert len(counts) > 3900 and all(n == 1 + seq // 2000 for seq, n in counts.items())
+
+
+def test_live_count_or_time_keeps_keys_apart_in_shared_state_entries(spark):
+    from keyedflow.sources.tables import read_table_stream
+    from keyedflow.streaming import keyed_state, live, runner
+    tables, root = tempfile.mkdtemp(prefix="kf-live-"), tempfile.mkdtemp(prefix="kf-live-out-")
+    _record_file(spark, tables, "action_records", [(i, f"k{i % 2000}", i) for i in range(8000)])
+    emissions = live.live_count_or_time(read_table_stream(spark, tables, "action_records"), 3, 3_600_000)
+    query = (emissions.writeStream.format("parquet").option("path", f"{root}/sink")
+             .option("checkpointLocation", f"{root}/checkpoint").start())
+    try:
+        runner.wait_caught_up(query, 120)
+    finally:
+        query.stop()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= keyed_state.STATE_ENTRIES
+    got = {r["key"]: r["seqs"] for r in spark.read.parquet(f"{root}/sink").collect()}
+    assert got == {f"k{i}": [i, i + 2000, i + 4000] for i in range(2000)}
