@@ -10,17 +10,22 @@ on-time record is folded exactly where a table fold would put it.  An
 event-time timeout wakes the state when the watermark passes its earliest
 buffered record or a key's own timer, also when the key receives no more
 rows.  Keys share a fixed number of state entries, because Spark calls Python
-once for each entry, which takes longer than the few records of most keys.  The end-of-input marker of a bounded replay moves the watermark past
-everything, flushing all keys.
+once for each entry, which takes longer than the few records of most keys.  An
+entry's buffered records are one compressed Arrow table, because the state store
+takes an array apart into its elements, which costs more than the steps do.  The
+end-of-input marker of a bounded replay moves the watermark past everything,
+flushing all keys.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState
 
@@ -30,8 +35,11 @@ from ..plans.common import output_folder
 from ..sources.tables import read_table_stream
 from .runner import InputEnd, ensure_folder, marker_stream, run_to_end, MARKER_SCHEMA
 
-BUFFER_SCHEMA = ("buf_ms array<long>, buf_side array<int>, buf_seq array<long>, "
-                 "buf_value array<binary>, buf_key array<string>, memory_key array<string>")
+#: Buffered records, with the fields of :class:`Record`.
+BUFFER = pa.schema([("ms", pa.int64()), ("side", pa.int32()), ("seq", pa.int64()),
+                    ("value", pa.binary()), ("key", pa.string())])
+#: Records folded, and so rows emitted, at once; bounds what a busy key takes in memory.
+RECORDS_AT_ONCE = 1 << 15
 
 #: State entries that the keys of a stream share.
 STATE_ENTRIES = 1024
@@ -175,7 +183,27 @@ def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
 def _state_schema(step: KeyedStep) -> str:
     """The buffer, then the keys that have a memory and, in the same order, its columns."""
     memory = T.StructType.fromDDL(step.memory)
-    return ", ".join([BUFFER_SCHEMA, *(f"memory_{f.name} array<{f.dataType.simpleString()}>" for f in memory)])
+    return ", ".join(["buffer binary", "memory_key array<string>",
+                      *(f"memory_{f.name} array<{f.dataType.simpleString()}>" for f in memory)])
+
+
+def pack(records: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, records.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(records)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def in_order(records: pa.Table) -> Iterator[list[Record]]:
+    """The records by (time, input, seq), some at a time."""
+    order = np.lexsort([records.column(c).to_numpy() for c in ("seq", "side", "ms")])
+    for at in range(0, len(order), RECORDS_AT_ONCE):
+        part = records.take(order[at:at + RECORDS_AT_ONCE])
+        yield list(map(Record, *(c.to_numpy().tolist() for c in part.columns)))
 
 
 def _fold_fn(step: KeyedStep):
@@ -183,47 +211,54 @@ def _fold_fn(step: KeyedStep):
     width = len(T.StructType.fromDDL(step.memory))
 
     def fn(_, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        buffer, memories, out = [], {}, []
+        buffers, memories, out = [BUFFER.empty_table()], {}, []
         if state.exists:
-            *columns, keys = state.get[:6]
-            buffer = list(map(Record, *columns))
-            memories = dict(zip(keys, zip(*state.get[6:])))
+            buffer, keys, *columns = state.get
+            memories = dict(zip(keys, zip(*columns)))
+            if buffer is not None:
+                buffers.append(unpack(buffer))
         if not state.hasTimedOut:
-            for pdf in pdfs:
-                pdf = pdf[~pdf["_end"]]
-                buffer.extend(map(Record, *(pdf[c].tolist() for c in ("ms", "side", "seq", "value", "raw_key"))))
+            buffers.extend(pa.Table.from_pandas(pdf.loc[~pdf["_end"], BUFFER.names], BUFFER, preserve_index=False)
+                           for pdf in pdfs)
 
-        def remember(key: str, memory: tuple | None, rows: list[tuple]) -> None:
-            out.extend(rows)
+        def remember(key: str, memory: tuple | None) -> None:
             if memory is None:
                 memories.pop(key, None)
             else:
                 memories[key] = memory
 
-        def due(key: str) -> int | None:
-            return step.wake_ms(memories[key]) if step.wake_ms and key in memories else None
+        def due(memory: tuple | None) -> int | None:
+            return step.wake_ms(memory) if step.wake_ms and memory is not None else None
 
-        def wake_until(key: str, ms: int) -> None:
-            at, before = due(key), None
+        def wake_until(key: str, memory: tuple | None, ms: int) -> tuple | None:
+            at, before = due(memory), None
             while at is not None and at != before and at < ms:
-                remember(key, *step.on_wake(key, memories[key]))
-                at, before = due(key), at
+                memory, rows = step.on_wake(key, memory)
+                out.extend(rows)
+                at, before = due(memory), at
+            return memory
 
         watermark = state.getCurrentWatermarkMs()
-        buffer.sort(key=lambda r: r[:3])
-        ready = bisect_left(buffer, watermark, key=lambda r: r.ms)
-        for record in buffer[:ready]:
-            key = record.key or ""
-            wake_until(key, record.ms)
-            remember(key, *step.on_record(record, memories.get(key)))
-        buffer = buffer[ready:]
+        buffer = pa.concat_tables(buffers).combine_chunks()
+        buffers.clear()
+        passed = pc.less(buffer.column("ms"), watermark)
+        ready, buffer = buffer.filter(passed), buffer.filter(pc.invert(passed))
+        for records in in_order(ready):
+            for record in records:
+                key = record.key or ""
+                memory, rows = step.on_record(record, wake_until(key, memories.get(key), record.ms))
+                out.extend(rows)
+                remember(key, memory)
+            yield pd.DataFrame(out, columns=out_cols)
+            out.clear()
         if step.wake_ms:
-            for key in list(memories):
-                wake_until(key, watermark)
-        if buffer or memories:
-            state.update((*(list(c) for c in zip(*buffer)), *([] for _ in Record._fields if not buffer), list(memories),
+            for key, memory in list(memories.items()):
+                remember(key, wake_until(key, memory, watermark))
+        if buffer.num_rows or memories:
+            state.update((pack(buffer) if buffer.num_rows else None, list(memories),
                           *(list(c) for c in zip(*memories.values())), *([] for _ in range(width) if not memories)))
-            wake = [r.ms for r in buffer[:1]] + [at for at in map(due, memories) if at is not None and at >= watermark]
+            wake = [at for at in (pc.min(buffer.column("ms")).as_py(), *map(due, memories.values()))
+                    if at is not None and at >= watermark]
             if wake:
                 state.setTimeoutTimestamp(max(min(wake), watermark + 1))
         elif state.exists:
@@ -258,7 +293,8 @@ def ordered_keyed_fold(inputs: list[DataFrame], step: KeyedStep, time_col: str,
         return rows.withWatermark("t", f"{int(delay_ms) + 1} milliseconds")
 
     rows = union_all(*(prepared(i, r) for i, r in enumerate(inputs))).withColumn("ms", to_millis("t"))
-    rows = rows.withColumn("entry", state_entry("key")).drop("key")
+    rows = rows.withColumn("entry", state_entry("key"))
+    rows = rows.drop("key").withColumnRenamed("raw_key", "key")
     return rows.groupBy("entry").applyInPandasWithState(
         _fold_fn(step), step.output, _state_schema(step), "append", "EventTimeTimeout")
 

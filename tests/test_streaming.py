@@ -448,3 +448,36 @@ def test_live_count_or_time_keeps_keys_apart_in_shared_state_entries(spark):
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= keyed_state.STATE_ENTRIES
     got = {r["key"]: r["seqs"] for r in spark.read.parquet(f"{root}/sink").collect()}
     assert got == {f"k{i}": [i, i + 2000, i + 4000] for i in range(2000)}
+
+
+class _Entry:
+    """A state entry as a fold sees it, without a stream."""
+    exists, hasTimedOut, watermark = False, False, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, columns):
+        self.get, self.exists = columns, True
+
+    def setTimeoutTimestamp(self, at):
+        self.wakes_at = at
+
+
+def test_busy_key_is_buffered_compactly_and_emitted_in_pieces():
+    import pandas as pd
+    from keyedflow.streaming import keyed_state
+    n = 3 * keyed_state.RECORDS_AT_ONCE + 1
+    seqs = list(range(n, 0, -1))
+    rows = pd.DataFrame({"ms": [1000 + s for s in seqs], "side": 0, "seq": seqs, "value": None,
+                         "key": "busy", "_end": False})
+    fold, entry = keyed_state._fold_fn(keyed_state.RUNNING_COUNT), _Entry()
+    assert sum(map(len, fold(None, iter([rows]), entry))) == 0
+    assert isinstance(entry.get[0], bytes) and len(entry.get[0]) < 16 * n
+    assert entry.wakes_at == 1001
+    entry.watermark, entry.hasTimedOut = 10 ** 12, True
+    found = list(fold(None, iter([]), entry))
+    assert max(map(len, found)) <= keyed_state.RECORDS_AT_ONCE
+    counted = [row for f in found for row in f[["seq", "running_count"]].itertuples(index=False, name=None)]
+    assert counted == [(i, i) for i in range(1, n + 1)]
+    assert entry.get[0] is None and entry.get[1:] == (["busy"], [n])
