@@ -15,6 +15,10 @@ from keyedflow.llm import bpe, language, mixing, repeats, simhash
 from keyedflow.llm.jobs import documents, word_tokenizer
 from keyedflow.session import materialize
 
+#: Text that a task scans for repeated passages at once.  Less than for the operator
+#: alone, because workers still hold memory from the stages before.
+BYTES_PER_CHUNK = 4 << 20
+
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts
@@ -41,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that a document with a smaller id holds;
     a character that a cut splits goes with it."""
-    left = repeats.remove_repeats(docs, length=50).withColumn("text", repeats.whole_characters("kept", "spans"))
+    left = (repeats.remove_repeats(docs, length=50, bytes_per_chunk=BYTES_PER_CHUNK)
+            .withColumn("text", repeats.whole_characters("kept", "spans")))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -255,7 +255,7 @@ def _same_bytes(codes: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarr
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", bytes_per_chunk: int | None = None) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also
     starts in a document with a smaller id.
 
@@ -266,13 +266,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
 
     Ids must be numbers.  A null id counts as larger than all others.  Documents
     with equal ids do not remove from each other.  ``length`` must be at least 25.
+
+    A task scans ``bytes_per_chunk`` of text at once, or ``BYTES_PER_CHUNK``.  Less takes less memory, but
+    what several chunks hold is exchanged for each.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     stored = store_chunks(docs.select(F.struct(*others).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                                       F.col(text_col).alias("text")), in_order=True,
-                          bytes_per_chunk=BYTES_PER_CHUNK)
+                          bytes_per_chunk=bytes_per_chunk or BYTES_PER_CHUNK)
     size = stored.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(1, size // BYTES_PER_PART)
 

@@ -288,6 +288,17 @@ def test_pipeline_stages_keep_the_columns_and_drop_what_they_should(spark, docs)
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() == table.count()
 
 
+def test_pipeline_scans_less_text_at_once_than_the_operator_alone(spark, monkeypatch):
+    sizes, store = [], repeats.store_chunks
+    monkeypatch.setattr(repeats, "store_chunks", lambda rows, **options: sizes.append(
+        options["bytes_per_chunk"]) or store(rows, **options))
+    passage = "a made-up passage that is a little longer than fifty bytes"
+    docs = spark.createDataFrame([(1, passage, 0), (2, f"{passage}, twice", 0)], "doc_id long, text string, n_chars int")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: passage, 2: ", twice"}
+    assert sizes[0] <= repeats.BYTES_PER_CHUNK // 2
+
+
 def test_cuts_never_join_parts_of_two_characters(spark):
     # The second text is "é", a passage of the first and "Ĩ"; the cut takes half of each character.
     passage = "© a passage that both of these made-up texts hold, long enough to be cut Ġ"
