@@ -3,6 +3,10 @@
 For tokenizers that drop white space: words between ASCII white space are
 encoded on their own, so each task encodes every distinct word once.
 
+Plain texts are cut into pieces by the tokenizer's own pattern right here, and the
+library's model encodes each distinct piece once.  Normalizing and cutting take the
+library several times as long as the model.
+
 Long stretches without white space are cut into halves, again and again; the
 pieces are encoded side by side and then joined in pairs up the tree.  At each
 join a window of tokens around it is encoded anew, and grows until its outer
@@ -12,8 +16,11 @@ neighbours only, so everything beyond an agreeing token stays as it is.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keyedflow.llm.common import as_bytes
 
@@ -29,9 +37,12 @@ from keyedflow.llm.common import as_bytes
 LONG_WORD = 1024
 #: Memory for words that a task has encoded, at about so much for each beside its bytes.
 BYTES_KEPT = 32 << 20
-BYTES_PER_WORD = 200
+BYTES_PER_WORD = 130
 #: Rows of a batch handed on at once, which bounds what a task holds.
 ROWS_AT_ONCE = 500
+#: Letters beside a-z and A-Z that have one lower case and no other normal form.
+ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS = f"a-zA-Z{ACCENTED}"
 
 
 class Token(NamedTuple):
@@ -40,6 +51,34 @@ class Token(NamedTuple):
     end: int
 
 
+def piece_pattern(definition: dict) -> re.Pattern | None:
+    """What the pieces of a lower-cased plain text match, for tokenizers that
+    lower-case a text and encode each match of one pattern byte by byte; else None."""
+    match definition:
+        case {"normalizer": {"type": "Sequence", "normalizers": [
+                    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+                    {"type": "Lowercase"}]},
+              "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]},
+              "post_processor": None}:
+            if "\\" not in re.sub(r"\[.*?\]", "", pattern):  # classes stand in brackets only
+                return re.compile(pattern.replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"))
+    return None
+
+
+class Pieces(dict):
+    """Ids of pieces, each encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.encode(piece)
+        return ids
+
+
 class TextEncoder:
     def __init__(self, tokenizer_json: str, long_word: int = LONG_WORD):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -50,6 +89,13 @@ class TextEncoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         names = "|".join(re.escape(t.content) for t in added)
         self.special = re.compile(f"({names})" if names else "(?!)")
+        self.pattern = piece_pattern(json.loads(tokenizer_json))
+        space = r" \t-\r"
+        self.plain = re.compile(f"(?:[{space}]*+[!-~{ACCENTED}]{{1,{long_word}}}+(?![^{space}]))*+[{space}]*+")
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_names = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in ACCENTED}
+        self.model = self.tokenizer.model
+        self.pieces = Pieces(self._encode_piece)
         self.known: dict[bytes, bytes] = {}
         self.held = 0
         names = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -59,14 +105,38 @@ class TextEncoder:
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if self.held > BYTES_KEPT:
+            self.known.clear()
+            self.pieces.clear()
+            self.held = 0
+        out = [self._encode_plain(t) for t in texts]
+        others = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(others, self._encode_words([texts[i] for i in others])):
+            out[i] = ids
+        return out
+
+    def _encode_plain(self, text: bytes) -> bytes | None:
+        """Ids of a text of printable ASCII, accented letters and white space, without
+        long words; None for any other."""
+        name = text.decode()
+        if self.pattern is None or not self.plain.fullmatch(name) or self.special.search(name):
+            return None
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(name.lower())))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        name = piece if piece.isascii() else piece.translate(self.byte_names)
+        ids = [t.id for t in self.model.tokenize(name)]
+        self.held += len(piece) + 4 * len(ids) + BYTES_PER_WORD
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_words(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
-        if self.held > BYTES_KEPT:
-            self.known, self.held = {}, 0
-            new = list({w for words in split for w in words})
-        self._learn([w for w in new if len(w) <= self.long_word])
+        plain = {w: ids for w in new if (ids := self._encode_plain(w)) is not None}
+        self.known.update(plain)
+        self._learn([w for w in new if len(w) <= self.long_word and w not in plain])
         for word in new:
-            if len(word) > self.long_word:
+            if len(word) > self.long_word and word not in plain:
                 parts = filter(None, self.special.split(word.decode()))  # taken out first
                 ids = [t.id for p in parts for t in self.encode_unbroken(p)]
                 self.known[word] = np.array(ids, "<u4").tobytes()

@@ -28,6 +28,9 @@ CONFIDENT = 7
 RECOUNT = 8
 ONE, WORD = np.uint64(1), np.uint64(16)
 TIGHT = np.uint64(1 << 32)
+#: The next confidence after a miss (first row) and after a hit.
+NEXT_TRUST = np.array([[t >> 1 for t in range(CONFIDENT + 1)],
+                       [min(t + 1, CONFIDENT) for t in range(CONFIDENT + 1)]], np.int8).ravel()
 
 
 class Predictor:
@@ -40,29 +43,49 @@ class Predictor:
         self.next1, self.trust1 = np.zeros(alphabet, np.int32), np.zeros(alphabet, np.int8)
         self.next2, self.trust2 = np.zeros(PAIRS, np.int32), np.zeros(PAIRS, np.int8)
         self.hits = np.ones(((CONFIDENT + 1) ** 2 * 2, 3), np.int64)
+        self.sum_up()
         self.last = np.zeros(lanes, np.int64)
         self.pair = np.zeros(lanes, np.int64)
 
+    def sum_up(self) -> None:
+        """For each case, where the shares of its outcomes begin, and their total."""
+        ends = np.cumsum(self.hits, axis=1).astype(np.uint64)
+        self.starts, self.widths = (ends - self.hits.astype(np.uint64)).ravel(), self.hits.astype(np.uint64).ravel()
+        self.first, self.second, self.totals = np.ascontiguousarray(ends.T)
+
     def look(self) -> None:
-        self.two, self.one = self.next2[self.pair], self.next1[self.last]
-        self.sure2, self.sure1 = self.trust2[self.pair], self.trust1[self.last]
-        self.case = ((self.sure2 * np.int16(CONFIDENT + 1) + self.sure1) * 2
-                     + (self.two == self.one))
-        self.shares = self.hits[self.case]
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        size = self.hits.size
-        self.hits += 24 * np.bincount(self.case * 3 + outcome, minlength=size).reshape(-1, 3)
+        self.two, self.one = self.next2.take(self.pair), self.next1.take(self.last)
+        self.sure2, self.sure1 = self.trust2.take(self.pair), self.trust1.take(self.last)
+        self.case = (self.sure2 * np.int8(CONFIDENT + 1) + self.sure1).astype(np.int64)
+        self.case += self.case
+        self.case += self.two == self.one
+        self.total = self.totals.take(self.case)
+
+    def share(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and width of each lane's outcome, and the total."""
+        self.cell = self.case * 3 + outcome
+        return self.starts.take(self.cell), self.widths.take(self.cell), self.total
+
+    def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+        """The same for ids that no prediction met, by how often each occurred."""
+        return (self.below.take(ids).astype(np.uint64), self.seen.take(ids).astype(np.uint64),
+                np.uint64(self.below[-1]))
+
+    def learn(self, ids: np.ndarray) -> None:
+        self.hits += 24 * np.bincount(self.cell, minlength=self.hits.size).reshape(-1, 3)
+        self.sum_up()
         self.recent.append(ids)
         if len(self.recent) == RECOUNT:
             self.seen += 8 * np.bincount(np.concatenate(self.recent), minlength=len(self.seen))
-            np.cumsum(self.seen, out=self.below[1:])
+            self.below = np.append(0, np.cumsum(self.seen))
+            if self.below[-1] < 1 << 31:
+                self.below = self.below.astype(np.int32)  # half the size is searched faster
             self.recent = []
         for guess, sure, following, trust, at in (
                 (self.two, self.sure2, self.next2, self.trust2, self.pair),
                 (self.one, self.sure1, self.next1, self.trust1, self.last)):
             hit = guess == ids
-            trust[at] = np.where(hit, np.minimum(sure + 1, CONFIDENT), sure >> 1)
+            trust[at] = NEXT_TRUST.take(hit * np.int8(CONFIDENT + 1) + sure)
             weak = np.flatnonzero(~hit & (sure < 2))
             following[at[weak]] = ids[weak]
         self.pair = (self.last * 40503 + ids * 10007) & (PAIRS - 1)
@@ -76,25 +99,26 @@ class Intervals:
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, ~np.uint64(0))
 
-    def narrow(self, at, start, width, total) -> None:
-        unit = self.range[at] // total.astype(np.uint64)
-        self.low[at] += unit * start.astype(np.uint64)
-        self.range[at] = unit * width.astype(np.uint64)
+    def narrow(self, start, width, total, at=slice(None)) -> None:
+        unit = self.range[at] // total
+        self.low[at] += unit * start
+        self.range[at] = unit * width
 
     def settled(self):
         """Lanes whose top 16 bits are final, again and again; shifts them out."""
-        lanes = np.arange(len(self.low))
+        lanes, low, span = None, self.low, self.range
         while True:
-            low, span = self.low[lanes], self.range[lanes]
             same = (low ^ (low + span)) < np.uint64(1 << 48)
-            tight = ~same & (span < TIGHT)
-            go = same | tight
-            if not go.any():
+            go = np.flatnonzero(same | (span < TIGHT))
+            if not len(go):
                 return
-            lanes, low = lanes[go], low[go]
-            span = np.where(tight[go], (~low + ONE) & (TIGHT - ONE), span[go])
+            lanes = go if lanes is None else lanes[go]
+            low, span, same = low[go], span[go], same[go]
+            if not same.all():
+                span = np.where(same, span, (~low + ONE) & (TIGHT - ONE))
             yield lanes, low >> np.uint64(48)
-            self.low[lanes], self.range[lanes] = low << WORD, span << WORD
+            low, span = low << WORD, span << WORD
+            self.low[lanes], self.range[lanes] = low, span
 
 
 def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
@@ -108,7 +132,7 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
     grid = np.zeros(lanes * steps, np.int64)
     grid[:len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
-    model, coder, every = Predictor(lanes, alphabet), Intervals(lanes), np.arange(lanes)
+    model, coder = Predictor(lanes, alphabet), Intervals(lanes)
     owners, words = [], []
 
     def put():
@@ -118,19 +142,18 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
 
     for now in grid:
         model.look()
-        outcome = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
-        before = np.cumsum(model.shares, axis=1)
-        coder.narrow(every, np.where(outcome > 0, before[every, outcome - 1], 0),
-                     model.shares[every, outcome], before[:, 2])
+        wrong = now != model.two
+        outcome = wrong + (wrong & (now != model.one)).astype(np.int8)
+        coder.narrow(*model.share(outcome))
         put()
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
             found = now[rest]
-            coder.narrow(rest, model.below[found], model.seen[found], model.below[-1])
+            coder.narrow(*model.place(found), rest)
             put()
-        model.learn(now, outcome)
+        model.learn(now)
     for shift in (48, 32, 16, 0):
-        owners.append(every)
+        owners.append(np.arange(lanes))
         words.append(coder.low >> np.uint64(shift) & np.uint64(0xFFFF))
     owner = np.concatenate(owners).astype(np.uint16)  # few bits sort fast
     data = np.concatenate(words)[np.argsort(owner, kind="stable")].astype("<u2")
@@ -158,33 +181,33 @@ def decode_block(data: bytes) -> np.ndarray:
     at += 4
     steps = -(-count // lanes)
     grid = np.empty((steps, lanes), np.int64)
-    model, coder, every = Predictor(lanes, alphabet), Intervals(lanes), np.arange(lanes)
+    model, coder = Predictor(lanes, alphabet), Intervals(lanes)
 
     def take():
         for who, _ in coder.settled():
             code[who] = code[who] << WORD | words[np.minimum(at[who], len(words) - 1)]
             at[who] += 1
 
-    def value(who, total):
-        unit = coder.range[who] // total.astype(np.uint64)
-        return np.minimum((code[who] - coder.low[who]) // unit, total.astype(np.uint64) - ONE).astype(np.int64)
+    def value(total, who=slice(None)):
+        return np.minimum((code[who] - coder.low[who]) // (coder.range[who] // total), total - ONE)
 
     for step in range(steps):
         model.look()
-        before = np.cumsum(model.shares, axis=1)
-        outcome = (value(every, before[:, 2])[:, None] >= before[:, :2]).sum(axis=1)
-        coder.narrow(every, np.where(outcome > 0, before[every, outcome - 1], 0),
-                     model.shares[every, outcome], before[:, 2])
+        found = value(model.total)
+        outcome = (found >= model.first.take(model.case)) + (found >= model.second.take(model.case)).astype(np.int8)
+        coder.narrow(*model.share(outcome))
         take()
         now = np.where(outcome == 0, model.two, model.one)
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
-            found = np.searchsorted(model.below, value(rest, model.below[-1]), "right") - 1
-            coder.narrow(rest, model.below[found], model.seen[found], model.below[-1])
+            places = value(np.uint64(model.below[-1]), rest).astype(model.below.dtype)
+            order, found = np.argsort(places), np.empty(len(rest), np.int64)  # neighbours are searched faster
+            found[order] = np.searchsorted(model.below, places[order], "right") - 1
+            coder.narrow(*model.place(found), rest)
             take()
             now[rest] = found
         grid[step] = now
-        model.learn(now, outcome)
+        model.learn(now)
     ids = np.ascontiguousarray(grid.T).reshape(-1)[:count].astype("<u4")
     if zlib.crc32(ids.tobytes()) != checksum:
         raise ValueError("id block fails its checksum")

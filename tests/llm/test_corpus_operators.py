@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -257,6 +258,24 @@ def test_tokens_equal_the_library_and_joins_of_long_words_do_too(spark, docs, ro
     assert bpe.encode_texts(nothing, word_tokenizer()).count() == 0
 
 
+def test_plain_texts_are_encoded_by_distinct_pieces():
+    library = Tokenizer.from_file(word_tokenizer())
+    encoder = bpe.TextEncoder(bpe.read_tokenizer(word_tokenizer()))
+    rnd = random.Random(5)
+    parts = ["The", "river's", "WE'LL", "Éric", "señor", "ß", "2024", "!?", " ", "\n", "\t", "'", "d", "-"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 60))) for _ in range(300)]
+    for text, ids in zip(texts, encoder.encode_all([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    encoder = bpe.TextEncoder(bpe.read_tokenizer(word_tokenizer()))
+    encoder.encode_all([b"River, river. RIVER", b"(river)"])
+    assert set(encoder.pieces) == {"river", ",", ".", "(", ")"} and not encoder.known
+
+
+def test_id_blocks_keep_their_bytes():
+    block = idcoder.encode_block(np.arange(3000) ** 2 % 977 % 300, 49408)
+    assert (len(block), zlib.crc32(block)) == (1960, 384590885)
+
+
 def test_id_blocks_and_files_give_back_every_id(spark, docs, rows):
     random_ = np.random.default_rng(6)
     for n in (0, 1, 300, 5000):
