@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that a document with a smaller id holds;
     a character that a cut splits goes with it."""
-    left = (repeats.remove_repeats(docs, length=50, bytes_per_chunk=BYTES_PER_CHUNK)
-            .withColumn("text", repeats.whole_characters("kept", "spans")))
+    left = (repeats.remove_repeats(docs, length=50, bytes_per_chunk=BYTES_PER_CHUNK, as_text=True)
+            .withColumnRenamed("kept", "text"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

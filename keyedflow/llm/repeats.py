@@ -27,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.chunks import store_chunks
@@ -254,15 +254,24 @@ def _same_bytes(codes: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarr
     return out
 
 
+def whole_characters(text: bytes, gone: np.ndarray) -> str:
+    """What is left of a text without the spans ``gone``.  A character that lost some
+    of its bytes goes too; what stands on the two sides of a cut is never joined to one."""
+    cuts = [0, *gone.ravel().tolist(), len(text)]
+    return "".join(text[a:b].decode("utf-8", "ignore") for a, b in zip(cuts[::2], cuts[1::2]))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
-                   text_col: str = "text", bytes_per_chunk: int | None = None) -> DataFrame:
+                   text_col: str = "text", bytes_per_chunk: int | None = None,
+                   as_text: bool = False) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also
     starts in a document with a smaller id.
 
     Texts are taken as UTF-8 bytes, a null one as empty; strings never cross
     documents and are judged on the input.  Returns the columns of ``docs``
     without the text, with ``n_bytes`` (before), ``kept`` (the remaining bytes)
-    and ``spans`` (start and end of each removed run) added.
+    and ``spans`` (start and end of each removed run) added.  With ``as_text``,
+    ``kept`` is text, without characters that lost some of their bytes.
 
     Ids must be numbers.  A null id counts as larger than all others.  Documents
     with equal ids do not remove from each other.  ``length`` must be at least 25.
@@ -359,9 +368,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
             edges = np.flatnonzero(np.diff(np.append(False, out).astype(np.int8))).reshape(-1, 2)
             sizes.append(len(text))
             spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
-            kept.append(np.frombuffer(text, np.uint8)[~out[:-1]].tobytes() if len(edges) else text)
+            if as_text:
+                kept.append(whole_characters(text, edges))
+            else:
+                kept.append(np.frombuffer(text, np.uint8)[~out[:-1]].tobytes() if len(edges) else text)
         return pa.table({"row": table.column("row"), "n_bytes": pa.array(sizes, pa.int64()),
-                         "kept": pa.array(kept, pa.binary()),
+                         "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
                          "spans": pa.array(spans, pa.list_(pa.struct(
                              [("start", pa.int64()), ("end", pa.int64())])))})
 
@@ -376,23 +388,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     answers = first.select("chunk", "left", "right").unionByName(second, allowMissingColumns=True)
     row = stored.schema["row"].dataType.simpleString()
     return (by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
-                remove, f"row {row}, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
+                remove, f"row {row}, n_bytes long, kept {'string' if as_text else 'binary'}, "
+                        "spans array<struct<start:long,end:long>>")
             .select("row.*", "n_bytes", "kept", "spans"))
-
-
-def whole_characters(kept: str, spans: str) -> Column:
-    """The binary column ``kept`` as text, without characters that lost some of
-    their bytes; what stands on the two sides of a cut is never joined to one."""
-    @F.arrow_udf("string")
-    def decoded(data: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for left, gone in zip(data.to_pylist(), spans.to_pylist()):
-            cuts, removed = [0], 0
-            for span in gone or ():
-                cuts.append(span["start"] - removed)
-                removed += span["end"] - span["start"]
-            out.append(None if left is None else "".join(
-                left[a:b].decode("utf-8", "ignore") for a, b in zip(cuts, [*cuts[1:], None])))
-        return pa.array(out, pa.string())
-
-    return decoded(kept, spans)

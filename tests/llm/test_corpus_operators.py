@@ -338,3 +338,13 @@ def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
     left = sorted(((r["doc_id"], (r["text"] or "").strip()) for r in found.collect()), key=str)
     assert left == sorted([(1, one), (2, two), (None, three), (3, "")], key=str)
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").collect() == []
+
+
+def test_repeats_are_cut_and_decoded_in_one_python_step(spark, capsys):
+    passage = "a made-up passage é that is a little longer than fifty bytes"
+    texts = [passage, f"é{passage}é", passage[:-1] + "è"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert [r.text for r in left.orderBy("doc_id").collect()] == [passage, "éé", "è"]
+    left.explain()
+    assert "EvalPython" not in capsys.readouterr().out
