@@ -10,7 +10,8 @@ on-time record is folded exactly where a table fold would put it.  An
 event-time timeout wakes the state when the watermark passes its earliest
 buffered record or a key's own timer, also when the key receives no more
 rows.  Keys share a fixed number of state entries, because Spark calls Python
-once for each entry, which takes longer than the few records of most keys.  An
+once for each entry, which takes longer than the few records of most keys.  The
+ready-made steps take the records of many keys at once, as columns.  An
 entry's buffered records are one compressed Arrow table, because the state store
 takes an array apart into its elements, which costs more than the steps do.  The
 end-of-input marker of a bounded replay moves the watermark past everything,
@@ -59,6 +60,29 @@ class Record(NamedTuple):
     key: str | None
 
 
+class Runs(NamedTuple):
+    """The records of some keys as columns, one key's after another's, each in order."""
+    ms: np.ndarray
+    side: np.ndarray
+    seq: np.ndarray
+    value: np.ndarray
+    key: np.ndarray
+    #: For each key, its name, where its records begin and what it remembers from before them.
+    names: np.ndarray
+    first: np.ndarray
+    memory: list[tuple | None]
+    #: For each key, when its next record comes, or else the watermark.
+    until: np.ndarray
+
+    def of_key(self) -> np.ndarray:
+        """The number of each record's key."""
+        return np.repeat(np.arange(len(self.first)), np.diff(self.first, append=len(self.ms)))
+
+    def known(self) -> np.ndarray:
+        """Whether each key remembers anything."""
+        return np.array([m is not None for m in self.memory], bool)
+
+
 class KeyedStep(NamedTuple):
     """What to do with each record of a key, in order.
 
@@ -69,13 +93,30 @@ class KeyedStep(NamedTuple):
     ``on_record``, is called once a later record or the watermark passes that
     time.  It should move the timer or clear the memory: one left due is called
     again before each later record.  Without ``payload`` the records come without
-    their value, which then takes no room in the state."""
+    their value, which then takes no room in the state.
+
+    ``on_runs(runs)`` does the same for many records, timers up to ``until``
+    included, and returns what each key remembers and a frame of the rows to emit.
+    It is used where a step has it, because a call for each record takes longer."""
     output: str
     memory: str
     on_record: Callable[[Record, tuple | None], tuple[tuple | None, list[tuple]]]
     wake_ms: Callable[[tuple], int] | None = None
     on_wake: Callable[[str, tuple], tuple[tuple | None, list[tuple]]] | None = None
     payload: bool = True
+    on_runs: Callable[[Runs], tuple[list[tuple | None], pd.DataFrame]] | None = None
+
+
+def following(ms: np.ndarray, first: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """When each record's key has its next record, or ``until``."""
+    after = np.append(ms[1:], 0)
+    after[np.append(first[1:], len(ms)) - 1] = until
+    return after
+
+
+def latest_where(marked: np.ndarray) -> np.ndarray:
+    """For each row, the last marked row up to it, or -1."""
+    return np.maximum.accumulate(np.where(marked, np.arange(len(marked)), -1))
 
 
 def _count(record: Record, memory: tuple | None):
@@ -83,8 +124,16 @@ def _count(record: Record, memory: tuple | None):
     return (count,), [(record.seq, record.key, record.ms, count)]
 
 
+def _count_runs(runs: Runs):
+    before = np.array([m[0] if m else 0 for m in runs.memory])
+    counts = np.arange(1, len(runs.ms) + 1) + (before - runs.first)[runs.of_key()]
+    ends = np.append(runs.first[1:], len(runs.ms)) - 1
+    return [(n,) for n in counts[ends].tolist()], pd.DataFrame(
+        {"seq": runs.seq, "key": runs.key, "arrival_ms": runs.ms, "running_count": counts})
+
+
 RUNNING_COUNT = KeyedStep("seq long, key string, arrival_ms long, running_count long",
-                          "count long", _count, payload=False)
+                          "count long", _count, payload=False, on_runs=_count_runs)
 
 
 def _changed(record: Record, memory: tuple | None):
@@ -102,9 +151,25 @@ def _latest(record: Record, memory: tuple | None):
     return memory, [(record.seq, record.key, *(memory or (None, None)))]
 
 
+def _latest_runs(runs: Runs):
+    of_key, row = runs.of_key(), latest_where(runs.side == 0)
+    inside = row >= runs.first[of_key]
+    known = runs.known()
+    seqs, times = (np.where(inside, column[row], np.array([m[i] if m else 0 for m in runs.memory])[of_key])
+                   for i, column in enumerate((runs.seq, runs.ms)))
+    found = inside | known[of_key]
+    ends = np.append(runs.first[1:], len(runs.ms)) - 1
+    memory = [m if f else None for f, *m in zip(*(c[ends].tolist() for c in (found, seqs, times)))]
+    asks = runs.side != 0
+    return memory, pd.DataFrame({
+        "action_seq": runs.seq[asks], "key": runs.key[asks],
+        "exposure_seq": pd.arrays.IntegerArray(seqs[asks], ~found[asks]),
+        "exposure_ms": pd.arrays.IntegerArray(times[asks], ~found[asks])})
+
+
 #: Remembers the first input's latest record and answers the second's with it.
 LATEST_BEFORE = KeyedStep("action_seq long, key string, exposure_seq long, exposure_ms long",
-                          "last_seq long, last_ms long", _latest, payload=False)
+                          "last_seq long, last_ms long", _latest, payload=False, on_runs=_latest_runs)
 
 
 def inactivity(timeout_ms: int) -> KeyedStep:
@@ -198,12 +263,22 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def in_order(records: pa.Table) -> Iterator[list[Record]]:
-    """The records by (time, input, seq), some at a time."""
-    order = np.lexsort([records.column(c).to_numpy() for c in ("seq", "side", "ms")])
+def in_order(records: pa.Table, memories: dict[str, tuple], watermark: int) -> Iterator[Runs]:
+    """The records by key and (time, input, seq), some at a time.  ``memories`` is
+    read only when a part is asked for."""
+    keys = pc.fill_null(records.column("key"), "").combine_chunks().dictionary_encode()
+    codes = keys.indices.to_numpy()
+    order = np.lexsort([*(records.column(c).to_numpy() for c in ("seq", "side", "ms")), codes])
     for at in range(0, len(order), RECORDS_AT_ONCE):
-        part = records.take(order[at:at + RECORDS_AT_ONCE])
-        yield list(map(Record, *(c.to_numpy().tolist() for c in part.columns)))
+        code = codes[order[at:at + RECORDS_AT_ONCE + 1]]
+        part = records.take(order[at:at + RECORDS_AT_ONCE + 1])
+        ms, side, seq, value, key = (part.column(c).to_numpy()[:RECORDS_AT_ONCE] for c in BUFFER.names)
+        first = np.flatnonzero(np.diff(code[:RECORDS_AT_ONCE], prepend=-1))
+        until = np.full(len(first), watermark)
+        if len(code) > RECORDS_AT_ONCE and code[-1] == code[-2]:
+            until[-1] = part.column("ms")[-1].as_py()
+        names = keys.dictionary.take(pa.array(code[first])).to_numpy(zero_copy_only=False)
+        yield Runs(ms, side, seq, value, key, names, first, list(map(memories.get, names)), until)
 
 
 def _fold_fn(step: KeyedStep):
@@ -243,8 +318,14 @@ def _fold_fn(step: KeyedStep):
         buffers.clear()
         passed = pc.less(buffer.column("ms"), watermark)
         ready, buffer = buffer.filter(passed), buffer.filter(pc.invert(passed))
-        for records in in_order(ready):
-            for record in records:
+        for runs in in_order(ready, memories, watermark):
+            if step.on_runs:
+                found, rows = step.on_runs(runs)
+                for key, memory in zip(runs.names, found):
+                    remember(key, memory)
+                yield rows
+                continue
+            for record in map(Record, *(c.tolist() for c in runs[:5])):
                 key = record.key or ""
                 memory, rows = step.on_record(record, wake_until(key, memories.get(key), record.ms))
                 out.extend(rows)

@@ -481,3 +481,37 @@ def test_busy_key_is_buffered_compactly_and_emitted_in_pieces():
     counted = [row for f in found for row in f[["seq", "running_count"]].itertuples(index=False, name=None)]
     assert counted == [(i, i) for i in range(1, n + 1)]
     assert entry.get[0] is None and entry.get[1:] == (["busy"], [n])
+
+
+def _folded(step, batches, monkeypatch, at_once):
+    """Rows a fold emits for batches of (watermark, records), and what it remembers after each."""
+    import pandas as pd
+    from keyedflow.streaming import keyed_state
+    monkeypatch.setattr(keyed_state, "RECORDS_AT_ONCE", at_once)
+    fold, entry, out, memories = keyed_state._fold_fn(step), _Entry(), [], []
+    entry.remove = lambda: setattr(entry, "exists", False)
+    for entry.watermark, rows in batches:
+        frame = pd.DataFrame(rows, columns=["ms", "side", "seq", "key"]).assign(value=None, _end=False)
+        for part in fold(None, iter([frame]), entry):
+            for row in part.astype(object).itertuples(index=False, name=None):
+                out.append(tuple(v if isinstance(v, str) else list(map(int, v)) if hasattr(v, "__len__")
+                                 else None if pd.isna(v) else int(v) for v in row))
+        memories.append(dict(zip(entry.get[1], zip(*entry.get[2:]))) if entry.exists else {})
+    return sorted(out, key=repr), memories
+
+
+@pytest.mark.parametrize("name", ["running_count", "latest_before"])
+def test_steps_take_many_records_as_they_take_each(spark, monkeypatch, name):
+    """Many small cases, with ties, null keys, and keys that go on in a later batch or part."""
+    import random
+    from keyedflow.streaming import keyed_state as k
+    dice = random.Random(7)
+    for _ in range(60):
+        gap = dice.randint(1, 12)
+        step = {"running_count": k.RUNNING_COUNT, "latest_before": k.LATEST_BEFORE, "inactivity": k.inactivity(gap),
+                "sessions": k.count_or_time_sessions(dice.randint(1, 4), dice.randint(1, 9), gap)}[name]
+        seqs = iter(range(1000))
+        batches = [(mark, [(dice.randint(mark, mark + 45), dice.randint(0, 1), next(seqs), dice.choice(["a", "b", "", None]))
+                           for _ in range(dice.randint(0, 25))]) for mark in (0, 30, 60, 90)] + [(10_000, [])]
+        one_by_one = _folded(step._replace(on_runs=None), batches, monkeypatch, 1000)
+        assert _folded(step, batches, monkeypatch, dice.choice([1, 2, 7, 1000])) == one_by_one
