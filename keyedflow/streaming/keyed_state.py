@@ -240,9 +240,59 @@ def count_or_time_sessions(n: int, timeout_ms: int, gap_ms: int) -> KeyedStep:
             return None, [(key, start, close, "window_end", seqs, len(seqs))] if seqs else []
         return (start, last, seqs, 0, never), [(key, start, deadline, "timeout", seqs, len(seqs))]
 
+    def on_runs(runs: Runs):
+        # What a key remembers becomes a row at its last record's time, before its records.
+        known = runs.known()
+        at, held = runs.first[known], [m for m in runs.memory if m]
+        ms = np.insert(runs.ms, at, [m[1] for m in held])
+        sizes = np.insert(np.ones(len(runs.ms), np.int64), at, [len(m[2]) for m in held])
+        seqs = np.insert(runs.seq, np.repeat(at, [len(m[2]) for m in held]), [s for m in held for s in m[2]])
+        first = runs.first + np.cumsum(known) - known
+        remembered = np.zeros(len(ms), bool)
+        remembered[first[known]] = True
+        after, pause = following(ms, first, runs.until), np.diff(ms, prepend=0)
+
+        opens = pause >= gap_ms
+        opens[first] = True
+        start = ms.copy()
+        start[remembered] = [m[0] for m in held]
+        start = start[latest_where(opens)]
+        # Counts begin with a session and after each timeout, and go on from what is remembered.
+        counted = np.zeros(len(ms), np.int64)
+        counted[remembered] = [m[3] - 1 for m in held]
+        begin = latest_where(opens | (pause >= timeout_ms))
+        count = (np.arange(len(ms)) - begin + counted[begin]) % n + 1
+        full = (count == n) & ~remembered
+        timed_out = (count < n) & (timeout_ms < gap_ms) & (ms + timeout_ms <= after)
+        ended = ms + gap_ms <= after
+        stop = np.cumsum(sizes)
+        pending = (stop - sizes)[latest_where(opens | np.append(False, full[:-1]))]
+
+        causes = (("count", full, 0), ("timeout", timed_out, timeout_ms),
+                  ("window_end", ended & ~full & (stop > pending), gap_ms - 1))
+        names = runs.names[np.repeat(np.arange(len(first)), np.diff(first, append=len(ms)))]
+        rows = np.concatenate([np.flatnonzero(those) for _, those, _ in causes])
+        often = [np.count_nonzero(those) for _, those, _ in causes]
+        emitted = pd.DataFrame({
+            "key": names[rows], "session_start_ms": start[rows],
+            "emitted_at_ms": ms[rows] + np.repeat([delay for *_, delay in causes], often),
+            "cause": np.repeat(np.array([cause for cause, *_ in causes], object), often),
+            "seqs": pd.Series([seqs[a:b] for a, b in zip(pending[rows].tolist(), stop[rows].tolist())], dtype=object),
+            "size": (stop - pending)[rows]})
+
+        memory: list[tuple | None] = [None] * len(first)
+        ends = np.append(first[1:], len(ms)) - 1
+        for key in np.flatnonzero(~ended[ends]).tolist():
+            i = ends[key]
+            left = [] if full[i] else seqs[pending[i]:stop[i]].tolist()
+            waits = count[i] < n and not timed_out[i]
+            memory[key] = (int(start[i]), int(ms[i]), left, int(count[i]) if waits else 0,
+                           int(ms[i]) + timeout_ms if waits else never)
+        return memory, emitted
+
     return KeyedStep("key string, session_start_ms long, emitted_at_ms long, cause string, seqs array<long>, size int",
                      "session_start_ms long, last_ms long, seqs array<long>, count int, deadline_ms long",
-                     on_record, wake_ms, on_wake, payload=False)
+                     on_record, wake_ms, on_wake, payload=False, on_runs=on_runs)
 
 
 def _state_schema(step: KeyedStep) -> str:

@@ -500,7 +500,7 @@ def _folded(step, batches, monkeypatch, at_once):
     return sorted(out, key=repr), memories
 
 
-@pytest.mark.parametrize("name", ["running_count", "latest_before"])
+@pytest.mark.parametrize("name", ["running_count", "latest_before", "inactivity", "sessions"])
 def test_steps_take_many_records_as_they_take_each(spark, monkeypatch, name):
     """Many small cases, with ties, null keys, and keys that go on in a later batch or part."""
     import random
