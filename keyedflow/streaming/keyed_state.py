@@ -174,10 +174,23 @@ LATEST_BEFORE = KeyedStep("action_seq long, key string, exposure_seq long, expos
 
 def inactivity(timeout_ms: int) -> KeyedStep:
     """An alert once a key is silent for more than ``timeout_ms``."""
+    def on_runs(runs: Runs):
+        due = runs.ms + timeout_ms
+        silent = due < following(runs.ms, runs.first, runs.until)
+        ends = np.append(runs.first[1:], len(runs.ms)) - 1
+        memory = [None if s else m for s, *m in zip(*(c[ends].tolist() for c in (silent, runs.seq, due)))]
+        earlier = [(name, *m) for name, m, ms in zip(runs.names, runs.memory, runs.ms[runs.first].tolist())
+                   if m and m[1] < ms]
+        names, seqs, times = zip(*earlier) if earlier else ((), (), ())
+        return memory, pd.DataFrame({
+            "key": np.append(np.array(names, object), runs.names[runs.of_key()[silent]]),
+            "last_seq": np.append(np.array(seqs, np.int64), runs.seq[silent]),
+            "alert_at_ms": np.append(np.array(times, np.int64), due[silent])})
+
     return KeyedStep("key string, last_seq long, alert_at_ms long", "last_seq long, alert_at_ms long",
                      lambda record, memory: ((record.seq, record.ms + timeout_ms), []),
                      lambda memory: memory[1],
-                     lambda key, memory: (None, [(key, *memory)]), payload=False)
+                     lambda key, memory: (None, [(key, *memory)]), payload=False, on_runs=on_runs)
 
 
 def count_or_time(n: int, timeout_ms: int, window_ms: int, purge_on_timeout: bool = False) -> KeyedStep:
